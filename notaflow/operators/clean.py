@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notaflow.functions.text import clean_text, nan_to_null, strip_ws
+from notaflow.functions.text import WHITESPACE, clean_text, nan_to_null, strip_ws
 from notaflow.operators.keys import ORDER, packed_order
 from notaflow.schema import (
     DOUBLE_COLUMNS,
@@ -151,3 +151,75 @@ def validate_raw_rows(workbooks: DataFrame, exam_rows: DataFrame, resit_rows: Da
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB dialect) over the views workbooks, exam_rows and resit_rows, used by the
+# tests to check the jobs above. UNION_SESSIONS_SQL and CLEAN_ROWS_SQL are WITH lists defining
+# ``tagged`` and ``clean`` (with ``o``, the packed row order); other queries append to them.
+
+
+def _sql_text(c: str) -> str:
+    return f"NULLIF(trim({c}, '{WHITESPACE}'), '') AS {c}"
+
+
+def _sql_double(c: str) -> str:
+    # NaN is tested on the text form: DuckDB folds isnan() to false from Parquet statistics.
+    nan = f"CAST({c} AS VARCHAR) IN ('nan', '-nan')"
+    if c in GRADE_COLUMNS:
+        return f"CASE WHEN {nan} OR {c} IN (-1, -2) THEN NULL ELSE {c} END AS {c}"
+    return f"CASE WHEN {nan} THEN NULL ELSE {c} END AS {c}"
+
+
+def _sql_exam_select(available: set[str]) -> str:
+    return ", ".join(c if c in available else f"CAST(NULL AS BIGINT) AS {c}" for c in EXAM_COLUMNS)
+
+
+
+# Tagged rows: both layouts aligned by name and joined to the manifest, with the packed order.
+UNION_SESSIONS_SQL = (
+    "WITH raw AS (SELECT workbook_id, row_no, "
+    + _sql_exam_select(set(EXAM_COLUMNS))
+    + " FROM exam_rows UNION ALL SELECT workbook_id, row_no, "
+    + _sql_exam_select(set(EXAM_COLUMNS) - {"punctaj_digitale"})
+    + " FROM resit_rows), tagged AS (SELECT r.workbook_id, r.row_no, w.exam_session, w.load_ord, "
+    + ", ".join(f"r.{c}" for c in EXAM_COLUMNS)
+    + ", w.load_ord * 1099511627776 + r.row_no AS o FROM raw r JOIN workbooks w ON r.workbook_id = w.workbook_id)"
+)
+
+# Clean rows on top of the tagged rows.
+CLEAN_ROWS_SQL = (
+    UNION_SESSIONS_SQL
+    + ", clean AS (SELECT workbook_id, row_no, exam_session, load_ord, cod_unic_candidat, "
+    + ", ".join(
+        _sql_text(c) if c in TEXT_COLUMNS else _sql_double(c) if c in DOUBLE_COLUMNS else c
+        for c in EXAM_COLUMNS
+        if c != "cod_unic_candidat"
+    )
+    + ", o FROM tagged)"
+)
+
+SENTINEL_COUNTS_SQL = (
+    UNION_SESSIONS_SQL
+    + " "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IN (-1, -2)) AS BIGINT) AS n FROM tagged"
+        for c in GRADE_COLUMNS
+    )
+)
+
+UNION_SESSIONS_ROWS_SQL = UNION_SESSIONS_SQL + " SELECT " + ", ".join(ROW_COLUMNS) + " FROM tagged"
+CLEAN_EXAM_ROWS_SQL = CLEAN_ROWS_SQL + " SELECT " + ", ".join(ROW_COLUMNS) + " FROM clean"
+VALIDATE_RAW_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, workbook_id, row_no, rule FROM (SELECT workbook_id, row_no, unnest(list_filter(["
+    f"CASE WHEN workbook_id NOT IN (SELECT workbook_id FROM workbooks) OR workbook_id IS NULL THEN 'unknown_workbook' END, "
+    f"CASE WHEN cod_unic_candidat IS NULL THEN 'missing_candidate' END, "
+    f"CASE WHEN NULLIF(trim(unitate_siiir, '{WHITESPACE}'), '') IS NULL THEN 'missing_school' END], lambda x: x IS NOT NULL)) AS rule"
+    f" FROM {t})"
+    for t in ("exam_rows", "resit_rows")
+)
+CLEANING_REPORT_SQL = UNION_SESSIONS_SQL + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS raw_nulls,"
+    f" count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, '{WHITESPACE}') <> {c}) AS trimmed,"
+    f" count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, '{WHITESPACE}') = '') AS blanked FROM tagged"
+    for c in TEXT_COLUMNS
+)

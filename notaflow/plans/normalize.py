@@ -181,3 +181,56 @@ def build_tables(clean: DataFrame) -> Tables:
     candidates = build_candidates(clean, schools, specializations)
     results = build_exam_results(clean, subjects)
     return Tables(schools, specializations, subjects, candidates, results)
+
+
+# Reference SQL (DuckDB dialect) for the five tables, on top of the clean rows. The tests run
+# each BUILD_*_SQL over the source views and compare it with the builder above.
+_SUBJECT_UNION = " UNION ALL ".join(
+    f"SELECT {i} AS slot_no, '{s}' AS exam_code, subiect_{s} AS subject_name, o FROM clean WHERE subiect_{s} IS NOT NULL"
+    for i, s in enumerate(SLOTS)
+)
+_SLOT_JOINS = " ".join(
+    f"LEFT JOIN exam_subjects s_{s} ON s_{s}.exam_code = '{s}' AND s_{s}.subject_name = c.subiect_{s}" for s in SLOTS
+)
+_RESULT_VALUES = ", ".join(
+    [f"s_{s}.subject_id AS subject_{s}_id" for s in SLOTS]
+    + ["c.exam_session"]
+    + [f"c.nota_{s} AS grade_{s}" for s in SLOTS]
+    + [f"c.status_{s}" for s in SLOTS]
+    + [x for s in SLOTS for x in (f"c.contestatie_{s} AS contest_{s}", f"c.nota_contestatie_{s} AS contest_grade_{s}")]
+    + ["c.punctaj_digitale AS digital_score", "c.medie AS final_average", "c.status AS final_status"]
+)
+
+
+def _tables_sql() -> str:
+    from notaflow.operators.clean import CLEAN_ROWS_SQL
+
+    return (
+        CLEAN_ROWS_SQL
+        + ", schools AS (SELECT CAST(row_number() OVER (ORDER BY o) AS BIGINT) AS school_id, unitate_siiir AS siiir_code,"
+        " unitate_sirues AS sirues_code, mediu_candidat AS residency_area FROM (SELECT *, row_number() OVER"
+        " (PARTITION BY unitate_siiir ORDER BY o) AS rn FROM clean) WHERE rn = 1)"
+        ", specializations AS (SELECT CAST(row_number() OVER (ORDER BY o) AS BIGINT) AS specialization_id,"
+        " specializare AS specialization_name, profil AS profile, fileira AS track FROM (SELECT specializare, profil,"
+        " fileira, min(o) AS o FROM clean GROUP BY specializare, profil, fileira))"
+        ", subject_rows AS (" + _SUBJECT_UNION + ")"
+        ", exam_subjects AS (SELECT CAST(row_number() OVER (ORDER BY slot_no, o) AS BIGINT) AS subject_id, exam_code,"
+        " subject_name FROM (SELECT slot_no, exam_code, subject_name, min(o) AS o FROM subject_rows GROUP BY ALL))"
+        ", candidates AS (SELECT f.cod_unic_candidat AS candidate_id, f.sex, f.forma_invatamant AS education_form,"
+        ' f.clasa AS "class", f.promotie AS promotion_year, f.limba_moderna AS modern_language, s.school_id,'
+        " sp.specialization_id FROM (SELECT *, row_number() OVER (PARTITION BY cod_unic_candidat ORDER BY o) AS rn"
+        " FROM clean) f LEFT JOIN schools s ON f.unitate_siiir = s.siiir_code LEFT JOIN specializations sp ON"
+        " f.specializare IS NOT DISTINCT FROM sp.specialization_name AND f.profil IS NOT DISTINCT FROM sp.profile"
+        " AND f.fileira IS NOT DISTINCT FROM sp.track WHERE f.rn = 1)"
+        ", exam_results AS (SELECT CAST(row_number() OVER (ORDER BY c.o) AS BIGINT) AS exam_result_id,"
+        " c.cod_unic_candidat AS candidate_id, " + _RESULT_VALUES + " FROM clean c " + _SLOT_JOINS + ")"
+    )
+
+
+# WITH list defining clean, schools, specializations, exam_subjects, candidates, exam_results.
+TABLES_SQL = _tables_sql()
+BUILD_SCHOOLS_SQL = TABLES_SQL + " SELECT * FROM schools"
+BUILD_SPECIALIZATIONS_SQL = TABLES_SQL + " SELECT * FROM specializations"
+BUILD_EXAM_SUBJECTS_SQL = TABLES_SQL + " SELECT * FROM exam_subjects"
+BUILD_CANDIDATES_SQL = TABLES_SQL + " SELECT * FROM candidates"
+BUILD_EXAM_RESULTS_SQL = TABLES_SQL + " SELECT * FROM exam_results"

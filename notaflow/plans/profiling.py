@@ -204,3 +204,82 @@ def approx_distinct_candidates_by_school(clean: DataFrame, rsd: float = 0.01) ->
 
 
 __all__ = ["SLOTS"]
+
+
+# Reference SQL (DuckDB dialect) over the source views, on top of the clean rows of
+# ``notaflow.operators.clean.CLEAN_ROWS_SQL``; the tests compare each profile with it.
+def _on_clean(select: str) -> str:
+    from notaflow.operators.clean import CLEAN_ROWS_SQL
+
+    return CLEAN_ROWS_SQL + " " + select
+
+
+def _on_tagged(select: str) -> str:
+    from notaflow.operators.clean import UNION_SESSIONS_SQL
+
+    return UNION_SESSIONS_SQL + " " + select
+
+
+UNPIVOT_SUBJECTS_SQL = _on_clean(
+    " UNION ALL ".join(
+        f"SELECT workbook_id, row_no, '{s}' AS exam_code, subiect_{s} AS subject_name FROM clean WHERE subiect_{s} IS NOT NULL"
+        for s in SLOTS
+    )
+)
+RESIDENCY_CONFLICTS_SQL = _on_clean(
+    "SELECT unitate_siiir AS siiir_code, count(DISTINCT mediu_candidat) AS n_areas, count(*) AS n_rows,"
+    " arg_min([mediu_candidat], o)[1] AS first_area FROM clean WHERE unitate_siiir IS NOT NULL GROUP BY unitate_siiir"
+    " HAVING count(DISTINCT mediu_candidat) > 1"
+)
+SCHOOL_CODE_CONFLICTS_SQL = _on_clean(
+    "SELECT unitate_siiir AS siiir_code, count(DISTINCT unitate_sirues) AS n_sirues, count(*) AS n_rows,"
+    " count(*) FILTER (WHERE unitate_sirues IS NULL) AS null_sirues FROM clean WHERE unitate_siiir IS NOT NULL"
+    " GROUP BY unitate_siiir HAVING count(DISTINCT unitate_sirues) > 1"
+)
+CANDIDATE_ATTRIBUTE_DRIFT_SQL = _on_clean(
+    "SELECT candidate_id, attribute, n_values FROM ("
+    + " UNION ALL ".join(
+        f"SELECT cod_unic_candidat AS candidate_id, '{a}' AS attribute, count(DISTINCT [{a}]) AS n_values"
+        " FROM clean GROUP BY cod_unic_candidat"
+        for a in DRIFT_ATTRIBUTES
+    )
+    + " UNION ALL SELECT cod_unic_candidat, 'specialization', count(DISTINCT [specializare, profil, fileira])"
+    " FROM clean GROUP BY cod_unic_candidat) WHERE n_values > 1"
+)
+DUPLICATE_RESULT_ROWS_SQL = _on_tagged(
+    "SELECT workbook_id, min(row_no) AS first_row_no, cod_unic_candidat, count(*) AS copies FROM tagged GROUP BY workbook_id, "
+    + ", ".join(EXAM_COLUMNS)
+    + " HAVING count(*) >= 2"
+)
+ERRATA_CHANGES_SQL = _on_clean(
+    ", firsts AS (SELECT exam_session, cod_unic_candidat, min(load_ord) AS first_load, arg_min([medie], o)[1] AS old_avg,"
+    " arg_min([status], o)[1] AS old_status FROM clean GROUP BY exam_session, cod_unic_candidat)"
+    " SELECT c.workbook_id, c.row_no, c.cod_unic_candidat AS candidate_id, c.exam_session, f.old_avg AS old_final_average,"
+    " f.old_status, c.medie AS new_final_average, c.status AS new_status FROM clean c JOIN firsts f"
+    " ON c.exam_session = f.exam_session AND c.cod_unic_candidat = f.cod_unic_candidat WHERE c.load_ord > f.first_load"
+)
+_YEAR_ROWS = (
+    "(SELECT c.*, w.exam_year, starts_with(c.exam_session, 'iunie_') AS j, starts_with(c.exam_session, 'sesiunea2_') AS r"
+    " FROM clean c JOIN workbooks w ON c.workbook_id = w.workbook_id)"
+)
+SESSION_OVERLAP_SQL = _on_clean(
+    "SELECT exam_year, count(*) FILTER (WHERE j) AS june, count(*) FILTER (WHERE r) AS resit,"
+    " count(*) FILTER (WHERE j AND r) AS june_and_resit FROM (SELECT exam_year, cod_unic_candidat, bool_or(j) AS j,"
+    f" bool_or(r) AS r FROM {_YEAR_ROWS} GROUP BY exam_year, cod_unic_candidat) GROUP BY exam_year"
+)
+JUNE_RESIT_TRANSITIONS_SQL = _on_clean(
+    "SELECT exam_year, june_status, resit_status, count(*) AS candidates FROM (SELECT exam_year, cod_unic_candidat,"
+    " arg_max([status], o) FILTER (WHERE j) AS js, arg_max([status], o) FILTER (WHERE r) AS rs"
+    f" FROM {_YEAR_ROWS} GROUP BY exam_year, cod_unic_candidat) x, LATERAL (SELECT js[1] AS june_status, rs[1] AS resit_status)"
+    " WHERE js IS NOT NULL AND rs IS NOT NULL GROUP BY exam_year, june_status, resit_status"
+)
+CANDIDATE_SESSION_HISTORY_SQL = _on_clean(
+    "SELECT cod_unic_candidat AS candidate_id, list(exam_session ORDER BY first_load) AS sessions, sum(n) AS results,"
+    " bool_or(passed) AS passed_any FROM (SELECT cod_unic_candidat, exam_session, min(load_ord) AS first_load,"
+    " count(*) AS n, coalesce(bool_or(status = 'Promovat'), false) AS passed FROM clean GROUP BY cod_unic_candidat,"
+    " exam_session) GROUP BY cod_unic_candidat"
+)
+CANDIDATES_PER_SCHOOL_SESSION_SQL = _on_clean(
+    "SELECT unitate_siiir AS siiir_code, exam_session, count(DISTINCT cod_unic_candidat) AS candidates, count(*) AS n_rows"
+    " FROM clean GROUP BY unitate_siiir, exam_session"
+)
