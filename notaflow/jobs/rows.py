@@ -89,3 +89,14 @@ def candidates_per_school_session(spark: SparkSession, folder: str) -> DataFrame
 def approx_distinct_candidates_by_school(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct candidates per school code."""
     return profiling.approx_distinct_candidates_by_school(clean(spark, folder))
+
+
+def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Final-status counts per session from the row files read as a stream; the progress lives
+    in the shared folder, so a rerun resumes instead of counting again."""
+    from notaflow.session import input_key, work_path
+    from notaflow.streaming import status_counts
+
+    state = work_path(spark, "streams", "status_counts", input_key(folder.rstrip("/")))
+    status_counts.run(spark, folder, state)
+    return status_counts.latest_counts(spark, state)

@@ -123,3 +123,21 @@ def publish_results_by_session(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "by_session", input_key(folder), new_version())
     write_by_session(inputs.tables(spark, folder).exam_results, path)
     return read_session(spark, path, "iunie_2025")
+
+
+def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the workbooks one by one into append-only tables; returns the final exam_subjects.
+
+    Progress is kept per input fingerprint in the shared folder, so a rerun resumes at the first
+    workbook not yet loaded (and does nothing once all are loaded).
+    """
+    import hashlib
+    import json
+
+    from notaflow.sinks.incremental import load_incrementally
+    from notaflow.sources.tables import read_workbooks, table_path
+
+    digest = hashlib.sha1(json.dumps(inputs.fingerprint(spark, folder), sort_keys=True).encode()).hexdigest()[:12]
+    root = work_path(spark, "incremental", input_key(folder), digest)
+    workbooks = read_workbooks(spark, table_path(folder, "workbooks"))
+    return load_incrementally(spark, inputs.clean(spark, folder), workbooks, root).exam_subjects

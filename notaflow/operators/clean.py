@@ -223,3 +223,6 @@ CLEANING_REPORT_SQL = UNION_SESSIONS_SQL + " " + " UNION ALL ".join(
     f" count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, '{WHITESPACE}') = '') AS blanked FROM tagged"
     for c in TEXT_COLUMNS
 )
+STREAM_STATUS_COUNTS_SQL = CLEAN_ROWS_SQL + (
+    " SELECT exam_session, status AS final_status, count(*) AS nr FROM clean GROUP BY exam_session, status"
+)
