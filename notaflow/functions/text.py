@@ -30,13 +30,8 @@ QUOTE_CHARACTERS = TYPOGRAPHIC_DOUBLE_QUOTES + TYPOGRAPHIC_SINGLE_QUOTES + "\"'"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space; inner spaces and case stay.
-
-    Most cells need no stripping, so the multi-character trim only runs when the first or last
-    character is white space; that halves the cost of cleaning a row.
-    """
-    edge = F.substring(c, 1, 1).isin(*WHITESPACE) | F.substring(c, -1, 1).isin(*WHITESPACE)
-    return F.when(edge, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
+    """Remove leading and trailing white space; inner spaces and case stay."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column) -> Column:
