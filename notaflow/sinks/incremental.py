@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from notaflow.operators.checks import constraint_violations
 from notaflow.operators.keys import ORDER, assign_ids
 from notaflow.plans import normalize
 from notaflow.plans.normalize import SPECIALIZATION_KEYS, Tables
@@ -114,6 +113,30 @@ def _max_ids(current: dict, added: Tables) -> dict:
     return out
 
 
+def gate_additions(current: Tables, added: Tables, workbook_id: int) -> None:
+    """Check the tables a workbook would publish, touching the large tables only where they grow.
+
+    Keys, NOT NULL and UNIQUE are checked on the additions alone: new ids start after the
+    current maximum and new natural keys were anti-joined against the current ones, so they
+    cannot collide with committed rows, which passed before. Foreign keys are checked for the
+    new results and for all candidates, against the committed and new parents together.
+    """
+    from notaflow.operators.checks import check_foreign_keys, check_not_null, check_primary_keys, check_unique_siiir
+
+    union = Tables(*[a.unionByName(b) for (_, a), (_, b) in zip(current.items(), added.items())])
+    fk_view = Tables(union.schools, union.specializations, union.exam_subjects, union.candidates, added.exam_results)
+    checks = (
+        check_primary_keys(added)
+        .unionByName(check_not_null(added))
+        .unionByName(check_unique_siiir(added))
+        .unionByName(check_foreign_keys(fk_view))
+    )
+    bad = checks.where(F.col("violations") > 0).collect()
+    if bad:
+        detail = ", ".join(f"{r.table_name}.{r.constraint_name}={r.violations}" for r in bad)
+        raise ConstraintViolation(f"workbook {workbook_id} not loaded: {detail}")
+
+
 def load_workbook(spark: SparkSession, root: str, workbook_id: int, clean: DataFrame, loaded: list[dict]) -> dict:
     """Add one workbook: write its additions, check the resulting tables, then commit."""
     max_ids = loaded[-1]["max_ids"] if loaded else {t: 0 for t in TABLE_NAMES if t != "candidates"}
@@ -126,11 +149,7 @@ def load_workbook(spark: SparkSession, root: str, workbook_id: int, clean: DataF
         df.write.mode("error").parquet(path)
         written.append(spark.read.schema(spark_schema(name)).parquet(path))
     added = Tables(*written)
-    union = Tables(*[a.unionByName(b) for (_, a), (_, b) in zip(current.items(), added.items())])
-    bad = constraint_violations(union).where(F.col("violations") > 0).collect()
-    if bad:
-        detail = ", ".join(f"{r.table_name}.{r.constraint_name}={r.violations}" for r in bad)
-        raise ConstraintViolation(f"workbook {workbook_id} not loaded: {detail}")
+    gate_additions(current, added, workbook_id)
     record = {"workbook_id": workbook_id, "attempt": attempt, "max_ids": json.dumps(_max_ids(max_ids, added))}
     spark.createDataFrame([record], "workbook_id long, attempt string, max_ids string").coalesce(1).write.mode(
         "error"
