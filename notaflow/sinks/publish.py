@@ -66,8 +66,22 @@ def write_tables(tables: Tables, folder: str) -> Tables:
     return Tables(*[write_table(df, f"{folder}/{name}") for name, df in tables.items()])
 
 
+ROWS_PER_FILE_CONF = "notaflow.rowsPerFile"
+DEFAULT_ROWS_PER_FILE = 262_144
+
+
+def write_clean_rows(clean: DataFrame, path: str) -> DataFrame:
+    """Write the clean rows once and read them back, so the five builders neither clean nor
+    re-read the raw files again and a lost executor recomputes from this copy, not the source.
+    Files hold at most ``notaflow.rowsPerFile`` rows, which keeps later scans parallel."""
+    rows = int(clean.sparkSession.conf.get(ROWS_PER_FILE_CONF, str(DEFAULT_ROWS_PER_FILE)))
+    clean.write.mode("error").option("maxRecordsPerFile", rows).parquet(path)
+    return clean.sparkSession.read.parquet(path)
+
+
 def build_and_write(clean: DataFrame, folder: str) -> Tables:
     """Build the five tables from the clean rows, writing each before its dependants use it."""
+    clean = write_clean_rows(clean, f"{folder}/clean_rows")
     schools = write_table(build_schools(clean), f"{folder}/schools")
     specs = write_table(build_specializations(clean), f"{folder}/specializations")
     subjects = write_table(build_exam_subjects(clean), f"{folder}/exam_subjects")
