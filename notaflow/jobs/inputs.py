@@ -8,6 +8,8 @@ and published first when there is none.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from notaflow.operators.clean import clean_rows, union_sessions
@@ -59,6 +61,12 @@ def load(spark: SparkSession, folder: str) -> tuple[str, Tables]:
     return publish(spark, clean(spark, folder), published_root(spark, folder), fingerprint(spark, folder))
 
 
+# Builds already resolved in this application: (application, root, fingerprint) -> tables.
+# A build is immutable once recorded, so reusing its DataFrames within one application is safe;
+# a changed input has another fingerprint and is looked up afresh.
+_RESOLVED: dict[tuple[str, str, str], Tables] = {}
+
+
 def tables(spark: SparkSession, folder: str) -> Tables:
     """The five tables of this input as the load builds them, written once and reused.
 
@@ -68,9 +76,14 @@ def tables(spark: SparkSession, folder: str) -> Tables:
     """
     root = built_root(spark, folder)
     note = fingerprint(spark, folder)
+    key = (spark.sparkContext.applicationId, root, json.dumps(note, sort_keys=True))
+    if key in _RESOLVED:
+        return _RESOLVED[key]
     version = newest_version(spark, root, note)
     if version is not None:
-        return read_version(spark, root, version)
-    version, built_tables = write_version(spark, clean(spark, folder), root)
-    commit(spark, root, version, built_tables, note)
-    return built_tables
+        found = read_version(spark, root, version)
+    else:
+        version, found = write_version(spark, clean(spark, folder), root)
+        commit(spark, root, version, found, note)
+    _RESOLVED[key] = found
+    return found

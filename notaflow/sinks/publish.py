@@ -67,16 +67,20 @@ def write_tables(tables: Tables, folder: str) -> Tables:
 
 
 ROWS_PER_FILE_CONF = "notaflow.rowsPerFile"
-DEFAULT_ROWS_PER_FILE = 262_144
+DEFAULT_ROWS_PER_FILE = 4_000_000
 
 
 def write_clean_rows(clean: DataFrame, path: str) -> DataFrame:
-    """Write the clean rows once and read them back, so the five builders neither clean nor
-    re-read the raw files again and a lost executor recomputes from this copy, not the source.
-    Files hold at most ``notaflow.rowsPerFile`` rows, which keeps later scans parallel."""
-    rows = int(clean.sparkSession.conf.get(ROWS_PER_FILE_CONF, str(DEFAULT_ROWS_PER_FILE)))
-    clean.write.mode("error").option("maxRecordsPerFile", rows).parquet(path)
-    return clean.sparkSession.read.parquet(path)
+    """Write the clean rows once, split by workbook load order, and read them back.
+
+    The five builders then neither clean nor re-read the raw files, a lost executor recomputes
+    from this copy rather than from the source, and a job that needs one workbook reads only
+    its folder. Files hold at most ``notaflow.rowsPerFile`` rows (about 128 MB of Parquet).
+    """
+    spark = clean.sparkSession
+    rows = int(spark.conf.get(ROWS_PER_FILE_CONF, str(DEFAULT_ROWS_PER_FILE)))
+    clean.write.mode("error").partitionBy("load_ord").option("maxRecordsPerFile", rows).parquet(path)
+    return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
 
 
 def build_and_write(clean: DataFrame, folder: str) -> Tables:
