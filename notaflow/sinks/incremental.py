@@ -29,7 +29,7 @@ from notaflow.operators.keys import ORDER, assign_ids
 from notaflow.plans import normalize
 from notaflow.plans.normalize import SPECIALIZATION_KEYS, Tables
 from notaflow.schema import SPEC, TABLE_NAMES, spark_schema
-from notaflow.sinks.publish import ConstraintViolation
+from notaflow.sinks.publish import ConstraintViolation, write_clean_rows
 
 LOADED = "_loaded"
 ID_COLUMNS = {t: SPEC[t].key for t in TABLE_NAMES}
@@ -103,13 +103,16 @@ def workbook_additions(clean: DataFrame, current: Tables, max_ids: dict) -> Tabl
 
 
 def _max_ids(current: dict, added: Tables) -> dict:
+    """Largest ids after a workbook, from one small aggregate job over the additions."""
+    names = [n for n in TABLE_NAMES if n != "candidates"]
+    parts = [getattr(added, n).agg(F.max(ID_COLUMNS[n]).alias("m")).select(F.lit(n).alias("t"), "m") for n in names]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
     out = dict(current)
-    for name, df in added.items():
-        if name == "candidates":
-            continue
-        m = df.agg(F.max(ID_COLUMNS[name])).first()[0]
-        if m is not None:
-            out[name] = max(out[name], int(m))
+    for r in union.collect():
+        if r.m is not None:
+            out[r.t] = max(out[r.t], int(r.m))
     return out
 
 
@@ -164,6 +167,7 @@ def load_incrementally(
     workbooks in this call, as an interrupted run would. Returns the tables after the call."""
     manifest = workbooks.select("workbook_id", "load_ord").orderBy("load_ord").collect()
     by_ord = {r.workbook_id: r.load_ord for r in manifest}
+    staged = None
     loaded = sorted(loaded_workbooks(spark, root), key=lambda rec: by_ord.get(rec["workbook_id"], 0))
     done = {rec["workbook_id"] for rec in loaded}
     count = 0
@@ -172,7 +176,10 @@ def load_incrementally(
             continue
         if stop_after is not None and count >= stop_after:
             break
-        rows = clean.where(F.col("workbook_id") == F.lit(wb.workbook_id))
+        if staged is None:
+            staged = write_clean_rows(clean, f"{root}/clean_rows/{uuid.uuid4().hex[:12]}")
+        # The filter on the partition column reads only this workbook's folder.
+        rows = staged.where((F.col("load_ord") == F.lit(wb.load_ord)) & (F.col("workbook_id") == F.lit(wb.workbook_id)))
         loaded.append(load_workbook(spark, root, wb.workbook_id, rows, loaded))
         count += 1
     return current_tables(spark, root, loaded)
