@@ -23,12 +23,12 @@ CHECKPOINT = "checkpoint"
 
 
 def row_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of one row table (``<name>.parquet`` or a folder of
-    that name) inside ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over the Parquet files of one row table inside ``folder``: a single file
+    ``<name>.parquet`` or a folder of that name holding part files (the glob matches both)."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
 def status_counts(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
