@@ -150,3 +150,8 @@ def appeal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def schools_without_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Schools no candidate points to."""
     return reports.schools_without_candidates(tables(spark, folder))
+
+
+def inconsistent_final_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Results whose final status contradicts their slot statuses or final average."""
+    return reports.inconsistent_final_status(tables(spark, folder))
