@@ -8,7 +8,9 @@ and published first when there is none.
 
 from __future__ import annotations
 
+import hashlib
 import json
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,10 +52,24 @@ def built_root(spark: SparkSession, folder: str) -> str:
     return work_path(spark, "built", input_key(folder.rstrip("/")))
 
 
+def _code_version() -> str:
+    """A digest of this package's source, so a build made by other code is never reused."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
+CODE_VERSION = _code_version()
+
+
 def fingerprint(spark: SparkSession, folder: str) -> dict:
-    """Size and modification time of the three input files (a handful of metadata rows)."""
+    """Size and modification time of the three input files (a handful of metadata rows) and
+    the version of the code that builds from them."""
     rows = input_fingerprint(spark, folder).collect()
-    return {"inputs": sorted([r.path, r.length, r.mtime] for r in rows)}
+    return {"inputs": sorted([r.path, r.length, r.mtime] for r in rows), "code": CODE_VERSION}
 
 
 def load(spark: SparkSession, folder: str) -> tuple[str, Tables]:

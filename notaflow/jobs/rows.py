@@ -93,10 +93,12 @@ def approx_distinct_candidates_by_school(spark: SparkSession, folder: str) -> Da
 
 def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Final-status counts per session from the row files read as a stream; the progress lives
-    in the shared folder, so a rerun resumes instead of counting again."""
+    in the shared folder (one per input folder and code version), so a rerun resumes instead of
+    counting again."""
+    from notaflow.jobs.inputs import CODE_VERSION
     from notaflow.session import input_key, work_path
     from notaflow.streaming import status_counts
 
-    state = work_path(spark, "streams", "status_counts", input_key(folder.rstrip("/")))
+    state = work_path(spark, "streams", "status_counts", input_key(folder.rstrip("/")), CODE_VERSION)
     status_counts.run(spark, folder, state)
     return status_counts.latest_counts(spark, state)

@@ -1,14 +1,18 @@
 """Session settings and the shared working folder.
 
 Jobs that cut lineage, keep streaming progress or publish tables write under the folder the
-cluster names in ``spark.checkpoint.dir``. Only a local session without that setting gets a
-fresh folder of its own; a cluster session without it is refused, because a machine-local
-folder is not visible to the other executors.
+cluster names in ``spark.checkpoint.dir``. Only a local session without that setting falls back
+to a folder of its own in the machine's temporary directory (the same one for every local run
+of this user, so tables built by one run are reused by the next while their inputs are
+unchanged); a cluster session without it is refused, because a machine-local folder is not
+visible to the other executors.
 """
 
 from __future__ import annotations
 
+import getpass
 import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -47,7 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         if sc.applicationId not in _LOCAL_DIRS:
-            _LOCAL_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="notaflow-")
+            folder = os.path.join(tempfile.gettempdir(), f"notaflow-{getpass.getuser()}")
+            os.makedirs(folder, exist_ok=True)
+            _LOCAL_DIRS[sc.applicationId] = folder
         root = _LOCAL_DIRS[sc.applicationId]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
