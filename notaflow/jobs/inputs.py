@@ -14,7 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notaflow.operators.clean import clean_rows, union_sessions
+from notaflow.operators.clean import clean_rows, union_sessions, validate_raw_rows
 from notaflow.operators.keys import ORDER
 from notaflow.plans.normalize import Tables, build_tables
 from notaflow.session import input_key, work_path
@@ -28,18 +28,26 @@ def tagged(spark: SparkSession, folder: str) -> DataFrame:
     return union_sessions(src.workbooks, src.exam_rows, src.resit_rows)
 
 
-def clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows with ``_ord``."""
+def clean_from_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows with ``_ord``, computed from the source files."""
     return clean_rows(tagged(spark, folder))
 
 
+def clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows with ``_ord``: the copy the build of this input wrote (split by load order),
+    so jobs over clean rows neither re-read the raw files nor clean them again."""
+    root, version, _ = resolve(spark, folder)
+    schema = clean_from_source(spark, folder).schema
+    return spark.read.schema(schema).parquet(f"{root}/{version}/clean_rows").select(*schema.names)
+
+
 def without_order(df: DataFrame) -> DataFrame:
     return df.drop(ORDER)
 
 
 def built(spark: SparkSession, folder: str) -> Tables:
     """The five tables computed from the sources, lazily and unpublished."""
-    return build_tables(clean(spark, folder))
+    return build_tables(clean_from_source(spark, folder))
 
 
 def published_root(spark: SparkSession, folder: str) -> str:
@@ -72,23 +80,34 @@ def fingerprint(spark: SparkSession, folder: str) -> dict:
     return {"inputs": sorted([r.path, r.length, r.mtime] for r in rows), "code": CODE_VERSION}
 
 
+class RawRowsRejected(RuntimeError):
+    """Raised when raw rows break a rule the load cannot accept; nothing is loaded."""
+
+
 def load(spark: SparkSession, folder: str) -> tuple[str, Tables]:
-    """Full rebuild, constraint gate and publication of the five tables for this input."""
-    return publish(spark, clean(spark, folder), published_root(spark, folder), fingerprint(spark, folder))
+    """Full rebuild of the five tables for this input: refuse raw rows the load cannot accept,
+    then build, check and publish a new version."""
+    src = read_sources(spark, folder)
+    rejected = validate_raw_rows(src.workbooks, src.exam_rows, src.resit_rows)
+    first = rejected.limit(5).collect()
+    if first:
+        detail = ", ".join(f"{r.table_name}:{r.workbook_id}:{r.row_no}:{r.rule}" for r in first)
+        raise RawRowsRejected(f"raw rows the load cannot accept, e.g. {detail}")
+    return publish(spark, clean_from_source(spark, folder), published_root(spark, folder), fingerprint(spark, folder))
 
 
-# Builds already resolved in this application: (application, root, fingerprint) -> tables.
+# Builds already resolved in this application: (application, root, fingerprint) -> the build.
 # A build is immutable once recorded, so reusing its DataFrames within one application is safe;
 # a changed input has another fingerprint and is looked up afresh.
-_RESOLVED: dict[tuple[str, str, str], Tables] = {}
+_RESOLVED: dict[tuple[str, str, str], tuple[str, str, Tables]] = {}
 
 
-def tables(spark: SparkSession, folder: str) -> Tables:
-    """The five tables of this input as the load builds them, written once and reused.
+def resolve(spark: SparkSession, folder: str) -> tuple[str, str, Tables]:
+    """(root, version, tables) of the build of this input, building and recording it first when
+    no build matches the current input files and code.
 
-    The newest build whose recorded fingerprint matches the current input files is read back;
-    otherwise the tables are built, written and recorded first. Unlike ``load`` this does not
-    refuse data that breaks a constraint, so the checks and reports can show what is wrong.
+    Unlike ``load`` this does not refuse data that breaks a constraint, so the checks and
+    reports can show what is wrong.
     """
     root = built_root(spark, folder)
     note = fingerprint(spark, folder)
@@ -99,7 +118,12 @@ def tables(spark: SparkSession, folder: str) -> Tables:
     if version is not None:
         found = read_version(spark, root, version)
     else:
-        version, found = write_version(spark, clean(spark, folder), root)
+        version, found = write_version(spark, clean_from_source(spark, folder), root)
         commit(spark, root, version, found, note)
-    _RESOLVED[key] = found
-    return found
+    _RESOLVED[key] = (root, version, found)
+    return _RESOLVED[key]
+
+
+def tables(spark: SparkSession, folder: str) -> Tables:
+    """The five tables of this input as the load builds them, written once and reused."""
+    return resolve(spark, folder)[2]
