@@ -1,9 +1,10 @@
 """Shared inputs of the jobs: tagged rows, clean rows and the tables, for a folder of sources.
 
 Jobs take ``(spark, folder)`` where the folder holds ``workbooks.parquet``, ``exam_rows.parquet``
-and ``resit_rows.parquet``. Reports read the published tables of that input: the newest
-committed version whose recorded input fingerprint matches the files now in the folder, built
-and published first when there is none.
+and ``resit_rows.parquet``. Reports, checks and clean-row profiles read the build of that input:
+the clean rows and five tables written once under the shared folder and recorded with the input
+files' size and modification time and the package's source digest; a matching build is reused,
+otherwise one is made first. ``load`` is the full, checked rebuild that publishes a version.
 """
 
 from __future__ import annotations
