@@ -153,7 +153,7 @@ def validate_raw_rows(workbooks: DataFrame, exam_rows: DataFrame, resit_rows: Da
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB dialect) over the views workbooks, exam_rows and resit_rows, used by the
+# DuckDB SQL that states the result over the views workbooks, exam_rows and resit_rows, used by the
 # tests to check the jobs above. UNION_SESSIONS_SQL and CLEAN_ROWS_SQL are WITH lists defining
 # ``tagged`` and ``clean`` (with ``o``, the packed row order); other queries append to them.
 

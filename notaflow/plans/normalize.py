@@ -183,7 +183,7 @@ def build_tables(clean: DataFrame) -> Tables:
     return Tables(schools, specializations, subjects, candidates, results)
 
 
-# Reference SQL (DuckDB dialect) for the five tables, on top of the clean rows. The tests run
+# DuckDB SQL that states the result for the five tables, on top of the clean rows. The tests run
 # each BUILD_*_SQL over the source views and compare it with the builder above.
 _SUBJECT_UNION = " UNION ALL ".join(
     f"SELECT {i} AS slot_no, '{s}' AS exam_code, subiect_{s} AS subject_name, o FROM clean WHERE subiect_{s} IS NOT NULL"

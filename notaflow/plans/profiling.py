@@ -206,7 +206,7 @@ def approx_distinct_candidates_by_school(clean: DataFrame, rsd: float = 0.01) ->
 __all__ = ["SLOTS"]
 
 
-# Reference SQL (DuckDB dialect) over the source views, on top of the clean rows of
+# DuckDB SQL that states the result over the source views, on top of the clean rows of
 # ``notaflow.operators.clean.CLEAN_ROWS_SQL``; the tests compare each profile with it.
 def _on_clean(select: str) -> str:
     from notaflow.operators.clean import CLEAN_ROWS_SQL

@@ -32,7 +32,7 @@ def spark():
 
 
 def duck(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL over the three source tables of a folder, registered as views."""
+    """Run DuckDB SQL over the three source tables of a folder, registered as views."""
     con = duckdb.connect()
     for t in ("workbooks", "exam_rows", "resit_rows"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")

@@ -161,3 +161,10 @@ def test_workbook_scan_reads_by_header_and_na_tokens(spark, tmp_path):
     wb, _, _ = golden_sources(spark)
     got = scan_workbooks(spark, wb, str(tmp_path / "wb")).select("workbook_id", "row_no", "cod_unic_candidat", "clasa", "unitate_siiir", "exam_session")
     assert bag(got) == [(1, 2, 101, None, "0012", "iunie_2025"), (1, 4, 102, " N/A ", "0034", "iunie_2025")]
+
+
+def test_load_refuses_raw_rows_it_cannot_accept(spark, data_dir):
+    from notaflow.jobs.inputs import RawRowsRejected, load
+
+    with pytest.raises(RawRowsRejected, match="missing_school"):
+        load(spark, str(data_dir / "odd"))
