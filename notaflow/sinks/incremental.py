@@ -61,8 +61,8 @@ def _after(df: DataFrame, id_col: str, start: int, order_cols: list[str]) -> Dat
     return ided.withColumn(id_col, F.col(id_col) + F.lit(start))
 
 
-def workbook_additions(clean: DataFrame, current: Tables, max_ids: dict) -> Tables:
-    """What one workbook's clean rows add to the current tables."""
+def dimension_additions(clean: DataFrame, current: Tables, max_ids: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The schools, specializations and subjects one workbook's clean rows add."""
     schools_now = current.schools.select("siiir_code")
     firsts = normalize.first_rows(clean.select("unitate_siiir", "unitate_sirues", "mediu_candidat", ORDER), ["unitate_siiir"])
     new_schools = firsts.join(schools_now, firsts["unitate_siiir"].eqNullSafe(schools_now["siiir_code"]), "left_anti").select(
@@ -90,16 +90,22 @@ def workbook_additions(clean: DataFrame, current: Tables, max_ids: dict) -> Tabl
         *SPEC["exam_subjects"].column_names
     )
 
+    return schools, specs, subjects
+
+
+def entity_additions(clean: DataFrame, current: Tables, dims: tuple[DataFrame, DataFrame, DataFrame], max_ids: dict):
+    """The candidates and results one workbook adds, looked up in the committed and the new
+    (already written) dimensions."""
+    schools, specs, subjects = dims
     all_schools = current.schools.unionByName(schools)
     all_specs = current.specializations.unionByName(specs)
     all_subjects = current.exam_subjects.unionByName(subjects)
     candidates_all = normalize.build_candidates(clean, all_schools, all_specs)
     candidates = candidates_all.join(current.candidates.select("candidate_id"), "candidate_id", "left_anti")
-
     results = normalize.build_exam_results(clean, all_subjects).withColumn(
         "exam_result_id", F.col("exam_result_id") + F.lit(max_ids["exam_results"])
     )
-    return Tables(schools, specs, subjects, candidates, results)
+    return candidates, results
 
 
 def _max_ids(current: dict, added: Tables) -> dict:
@@ -122,17 +128,19 @@ def gate_additions(current: Tables, added: Tables, workbook_id: int) -> None:
     Keys, NOT NULL and UNIQUE are checked on the additions alone: new ids start after the
     current maximum and new natural keys were anti-joined against the current ones, so they
     cannot collide with committed rows, which passed before. Foreign keys are checked for the
-    new results and for all candidates, against the committed and new parents together.
+    new candidates and new results against the committed and new parents together; committed
+    rows keep pointing at committed parents, which are never removed.
     """
     from notaflow.operators.checks import check_foreign_keys, check_not_null, check_primary_keys, check_unique_siiir
 
     union = Tables(*[a.unionByName(b) for (_, a), (_, b) in zip(current.items(), added.items())])
     fk_view = Tables(union.schools, union.specializations, union.exam_subjects, union.candidates, added.exam_results)
+    fk_children = added.candidates
     checks = (
         check_primary_keys(added)
         .unionByName(check_not_null(added))
         .unionByName(check_unique_siiir(added))
-        .unionByName(check_foreign_keys(fk_view))
+        .unionByName(check_foreign_keys(fk_view, child_candidates=fk_children))
     )
     bad = checks.where(F.col("violations") > 0).collect()
     if bad:
@@ -145,13 +153,19 @@ def load_workbook(spark: SparkSession, root: str, workbook_id: int, clean: DataF
     max_ids = loaded[-1]["max_ids"] if loaded else {t: 0 for t in TABLE_NAMES if t != "candidates"}
     current = current_tables(spark, root, loaded)
     attempt = f"wb={workbook_id}-{uuid.uuid4().hex[:12]}"
-    added = workbook_additions(clean, current, max_ids)
-    written = []
-    for name, df in added.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{root}/{name}/{attempt}"
         df.write.mode("error").parquet(path)
-        written.append(spark.read.schema(spark_schema(name)).parquet(path))
-    added = Tables(*written)
+        return spark.read.schema(spark_schema(name)).parquet(path)
+
+    # Dimensions are written first, so the lookups of candidates and results read them back
+    # instead of computing them again.
+    dims = tuple(
+        write(name, df) for name, df in zip(("schools", "specializations", "exam_subjects"), dimension_additions(clean, current, max_ids))
+    )
+    candidates, results = entity_additions(clean, current, dims, max_ids)
+    added = Tables(*dims, write("candidates", candidates), write("exam_results", results))
     gate_additions(current, added, workbook_id)
     record = {"workbook_id": workbook_id, "attempt": attempt, "max_ids": json.dumps(_max_ids(max_ids, added))}
     spark.createDataFrame([record], "workbook_id long, attempt string, max_ids string").coalesce(1).write.mode(
