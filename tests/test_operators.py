@@ -15,7 +15,7 @@ from notaflow.operators.checks import check_foreign_keys, check_not_null, check_
 from notaflow.operators.clean import clean_rows, union_sessions
 from notaflow.plans import reports
 from notaflow.plans.export import insert_batches, sql_literal
-from notaflow.plans.normalize import Tables, build_exam_results, build_exam_subjects, build_tables
+from notaflow.plans.normalize import Tables, build_tables
 from notaflow.schema import TEXT_COLUMNS
 from notaflow.sinks.publish import ConstraintViolation, newest_version, publish, read_published
 from notaflow.sources.workbooks import scan_workbooks
@@ -31,15 +31,16 @@ def bag(df):
 
 @pytest.mark.parametrize("parts", [1, 3, 16])
 def test_ids_do_not_depend_on_partitioning(spark, data_dir, parts):
-    from notaflow.jobs.inputs import clean
-
-    rows = clean(spark, str(data_dir / "sf0.001"))
-    base = build_exam_results(rows, build_exam_subjects(rows))
-    shuffled = rows.repartition(parts, F.rand(7))
-    again = build_exam_results(shuffled, build_exam_subjects(shuffled))
-    assert bag(again) == bag(base)
-    ids = sorted(r[0] for r in base.select("exam_result_id").collect())
-    assert ids == list(range(1, len(ids) + 1))
+    from notaflow.jobs.inputs import clean_from_source
+
+    rows = clean_from_source(spark, str(data_dir / "odd"))
+    base = build_tables(rows)
+    again = build_tables(rows.repartition(parts, F.rand(7)))
+    for (name, a), (_, b) in zip(base.items(), again.items()):
+        assert bag(b) == bag(a), name
+    for name, key in (("schools", "school_id"), ("specializations", "specialization_id"), ("exam_results", "exam_result_id")):
+        ids = sorted(r[0] for r in getattr(base, name).select(key).collect())
+        assert ids == list(range(1, len(ids) + 1)), name
 
 
 def test_blank_school_code_is_refused_and_old_version_stays(spark, tmp_path):
