@@ -203,8 +203,6 @@ def approx_distinct_candidates_by_school(clean: DataFrame, rsd: float = 0.01) ->
     ).withColumnRenamed("unitate_siiir", "siiir_code")
 
 
-__all__ = ["SLOTS"]
-
 
 # DuckDB SQL that states the result over the source views, on top of the clean rows of
 # ``notaflow.operators.clean.CLEAN_ROWS_SQL``; the tests compare each profile with it.
