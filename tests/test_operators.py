@@ -169,3 +169,16 @@ def test_load_refuses_raw_rows_it_cannot_accept(spark, data_dir):
 
     with pytest.raises(RawRowsRejected, match="missing_school"):
         load(spark, str(data_dir / "odd"))
+
+
+def test_session_split_reads_only_one_session(spark, tmp_path):
+    from notaflow.sinks.partitioned import read_all, read_session, write_by_session
+
+    t = build_tables(_clean(spark))
+    path = str(tmp_path / "by_session")
+    write_by_session(t.exam_results, path)
+    june = read_session(spark, path, "iunie_2025")
+    plan = june._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(exam_session" in plan and "iunie_2025" in plan
+    assert bag(june) == bag(t.exam_results.where("exam_session = 'iunie_2025'"))
+    assert bag(read_all(spark, path)) == bag(t.exam_results)
