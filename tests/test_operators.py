@@ -182,3 +182,22 @@ def test_session_split_reads_only_one_session(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(exam_session" in plan and "iunie_2025" in plan
     assert bag(june) == bag(t.exam_results.where("exam_session = 'iunie_2025'"))
     assert bag(read_all(spark, path)) == bag(t.exam_results)
+
+
+@pytest.mark.parametrize("dialect", ["sqlite", "oracle"])
+def test_script_parts_concatenate_in_load_order(spark, tmp_path, dialect):
+    from pathlib import Path
+
+    from notaflow.plans.export import script_statements, write_script
+
+    rows = _clean(spark)
+    t = build_tables(rows)
+    path = tmp_path / f"script-{dialect}"
+    write_script(script_statements(t, rows, dialect), str(path), parts=3)
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted(Path(path).glob("part-*")))
+    assert text.startswith("PRAGMA foreign_keys = ON;" if dialect == "sqlite" else "CREATE TABLE schools")
+    assert text.rstrip().endswith("COMMIT;")
+    order = [text.index(f"INSERT INTO {name} (") for name in ("schools", "specializations", "exam_subjects", "candidates", "exam_results")]
+    assert order == sorted(order) and max(text.rfind("CREATE TABLE"), 0) < order[0]
+    assert text.count("INSERT INTO") == 5
+    assert ("'XII \"B\"'" if dialect == "sqlite" else "'XII ''B'''") in text
