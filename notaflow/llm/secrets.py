@@ -98,8 +98,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 def secret_report(documents: DataFrame) -> DataFrame:
     """Per document: how many secrets of each kind, a digest of the base spans, and all spans."""
     found = find_secrets(documents)
-    count = [F.size(F.filter("base", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
-    return found.select("doc_id", *count, F.sha2(_joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind_no"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return found.select("doc_id", *map(count, range(3)), F.sha2(_joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
