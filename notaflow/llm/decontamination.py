@@ -178,4 +178,4 @@ def _search(item_ids: pa.Array, item_texts: pa.Array, table: np.ndarray):
 def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns."""
     leaks = benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("leaked")).distinct()
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(F.col("leaked")), "left_anti")
+    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["leaked"]), "left_anti")

@@ -25,6 +25,7 @@ from notaflow.llm.words import hashed_words, mix, shingle_sets, text_slices
 
 PERCENT = 80
 COMMON = 16
+BITS = [f"bits{i}" for i in range(4)]
 FILTER_BITS = 1 << 23  # size of the bitmap that finds the texts to compare: 1 MB
 
 
@@ -39,7 +40,11 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nda
 
 
 def shingle_names(documents: DataFrame) -> DataFrame:
-    """doc_id, set (its name), n_shingles and the margins of its signatures, for every document."""
+    """doc_id, set (its name), n_shingles, its signatures' margins and its parity bits, per document.
+
+    Bit i tells whether an odd number of shingles fall on i: two sets differ in at least as many
+    shingles as their bits do.
+    """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,9 +52,14 @@ def shingle_names(documents: DataFrame) -> DataFrame:
             for first, values, bounds, name in _sets(batch.column(1)):
                 spare = signatures(values, bounds, PERCENT)[2]
                 ids = batch.column(0).slice(first, len(name))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (name, np.diff(bounds), spare[:, 0], spare[:, 1]))], names=["doc_id", "set", "n_shingles", "spare0", "spare1"])
+                cell = np.repeat(np.arange(len(name)), np.diff(bounds)) * 256 + (values & np.uint64(255)).astype(np.int64)
+                odd = (np.bincount(cell, minlength=256 * len(name)) & 1).astype(np.uint8)
+                bits = np.packbits(odd).view(np.int64).reshape(-1, 4)
+                columns = [name, np.diff(bounds), spare[:, 0], spare[:, 1], *bits.T.copy()]
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "set", "n_shingles", "spare0", "spare1", *BITS])
 
-    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, set long, n_shingles long, spare0 long, spare1 long")
+    schema = f"doc_id {kind}, set long, n_shingles long, spare0 long, spare1 long, " + ", ".join(f"{b} long" for b in BITS)
+    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def shared_signatures(documents: DataFrame) -> DataFrame:
@@ -65,8 +75,10 @@ def shared_signatures(documents: DataFrame) -> DataFrame:
     all_rows = documents.select(F.col("text").cast("string")).mapInArrow(run, "signature long, set long")
     one = Window.partitionBy("signature")
     ordered = one.orderBy("set")
-    distinct = all_rows.withColumn("before", F.lag("set").over(ordered)).where("before is null or before <> set")
-    sized = distinct.withColumn("n", F.count("*").over(one)).where("n > 1")
+    beside = all_rows.withColumns({"before": F.lag("set").over(ordered), "after": F.lead("set").over(ordered)})
+    # Most signatures occur once: they go before anything is counted, as do repeats of equal sets.
+    distinct = beside.where("coalesce(before, after) is not null and (before is null or before <> set)")
+    sized = distinct.select("signature", "set", F.count("*").over(one).alias("n")).where("n > 1")
     # Common signatures keep a row per set: they are never gathered.
     part = F.when(F.col("n") > COMMON, F.col("set")).otherwise(0)
     return sized.groupBy("signature", part.alias("part")).agg(F.first("n").alias("n"), F.collect_list("set").alias("sets"))
@@ -79,6 +91,11 @@ def _pairs(sets: Column) -> Column:
 
 def similar(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataFrame:
     """The pairs (a, b) of set names whose shingles overlap by PERCENT or more."""
+    known = names.where("n_shingles > 0").select("set", "n_shingles", *BITS).dropDuplicates(["set"])
+    for c in "ab":
+        pairs = pairs.join(known.select(F.col("set").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n_shingles", *BITS))), c)
+    apart = sum((F.bit_count(F.col(f"a_{b}").bitwiseXOR(F.col(f"b_{b}"))) for b in BITS), F.lit(0))
+    pairs = pairs.where(apart * PERCENT <= (100 - PERCENT) * F.least("a_n_shingles", "b_n_shingles")).select("a", "b").checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     texts = names.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("id")).join(wanted, "set")
     # A bitmap of fixed size leaves most other texts out; what passes by chance is dropped by the join.
@@ -132,7 +149,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     names = kept(shingle_names(documents), "names")
     shared = kept(shared_signatures(documents), "signatures")
     band = F.pmod("signature", F.lit(2)).alias("band")
-    common = shared.where(F.col("n") > COMMON).select("signature", F.element_at("sets", 1).alias("set"), band)
+    common = shared.where(F.col("n") > COMMON).select("signature", F.element_at("sets", 1).alias("set"), band, "n")
     spare = names.where("n_shingles > 0").groupBy("set").agg(F.first("spare0").alias("spare0"), F.first("spare1").alias("spare1"))
     lost = common.groupBy("set").pivot("band", [0, 1]).count().na.fill(0)
     left = kept(
@@ -146,9 +163,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     needed = F.when(F.col("band") == 0, F.greatest("a0", "b0")).otherwise(F.greatest("a1", "b1"))
     candidates = kept(found.where(F.col("n") >= needed).groupBy("a", "b").agg(F.max("n").alias("n")), "candidates")
 
-    # Sets that lose too many signatures: compare each with the leader of its common ones.
-    few = left.where("left0 <= 0 or left1 <= 0")
-    hot = kept(common.join(few, "set").where(F.when(F.col("band") == 0, F.col("left0")).otherwise(F.col("left1")) <= 0).select("signature", "set"), "common")
+    # Sets that lose too many signatures: similar ones share at least "spare" of them, so each can
+    # still do without its spare - 1 most common ones. Compare the leader of each signature first.
+    few = left.where("left0 <= 0 or left1 <= 0").select("set", "left0", "left1").join(spare, "set")
+    own = F.when(F.col("band") == 0, F.struct(F.col("left0").alias("left"), F.col("spare0").alias("spare"))).otherwise(F.struct(F.col("left1").alias("left"), F.col("spare1").alias("spare")))
+    ranked = common.join(few, "set").withColumn("own", own).where("own.left <= 0")
+    rarest = F.row_number().over(Window.partitionBy("set", "band").orderBy(F.desc("n"), "signature"))
+    hot = kept(ranked.withColumn("place", rarest).where("place >= own.spare").select("signature", "set"), "common")
     leaders = hot.groupBy("signature").agg(F.min("set").alias("a"))
     stars = hot.join(leaders, "signature").where("a <> set").groupBy("a", F.col("set").alias("b")).agg(F.count("*").alias("n"))
 

@@ -107,10 +107,13 @@ def secret_report(documents: DataFrame) -> DataFrame:
 
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every found span replaced by ``mark``; ``n_chars`` follows the text."""
-    found = find_secrets(documents).where(F.size("spans") > 0).select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), F.col("spans").alias("cut_spans")).dropDuplicates(["d", "h"])
-    text = F.col("text")
+    found = find_secrets(documents).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+    # Whole rows travel as one column, so no name of theirs can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("h"))
+    joined = rows.join(found, rows["row.doc_id"].eqNullSafe(found["doc_id"]) & (rows["h"] == found["text_hash"]), "left")
+    text = F.col("row.text")
     cut = F.aggregate(
-        "cut_spans",
+        "spans",
         F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
         lambda done, s: F.struct(
             F.when(s["start"] >= done["at"], F.concat(done["out"], text.substr(done["at"] + 1, s["start"] - done["at"]), F.lit(mark))).otherwise(done["out"]).alias("out"),
@@ -118,9 +121,7 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
         ),
         lambda done: F.concat(done["out"], text.substr(done["at"] + 1, F.length(text))),
     )
-    joined = documents.join(found, documents["doc_id"].eqNullSafe(F.col("d")) & (F.xxhash64(documents["text"]) == F.col("h")), "left")
-    new = joined.withColumn("text", F.when(F.col("cut_spans").isNotNull(), cut).otherwise(text))
+    new = F.col("row").withField("text", cut)
     if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        new = new.withColumn("n_chars", F.when(F.col("cut_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return new.select(*documents.columns)
+        new = new.withField("n_chars", F.length(cut).cast(documents.schema["n_chars"].dataType))
+    return joined.select(F.when(F.col("spans").isNotNull(), new).otherwise(F.col("row")).alias("row")).select("row.*")

@@ -20,7 +20,9 @@ from notaflow.llm.words import hash_spans, text_slices, word_spans
 
 WINDOW, STEP = 40, 32  # words in a window, and between the starts of two windows
 UNITS = 8  # of each direction
-TABLE = 1 << 14  # rows of hashed embeddings
+HASHED = 1 << 20  # hashed words and word parts that can have an embedding
+ROUND_WINDOWS = 6_000  # windows of a training round, at least about this many
+SEEN = 3  # training texts that must hold one before it gets an embedding
 PIECES = 7  # the word itself, its first 3 to 6 bytes and its last 3 and 4
 SAMPLE_PER_CLASS = 2_000  # labelled texts of each class that the network is trained on, at most
 
@@ -30,7 +32,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Embedding rows of each distinct word, the distinct word of each position, rows' bounds."""
+    """Hashed parts of each distinct word, the distinct word of each position, rows' bounds."""
     starts, ends, bounds = word_spans(data, offsets)
     hashes, first, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
     s, e = starts[first], ends[first]
@@ -39,7 +41,7 @@ def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         parts.append(hash_spans(data, s, np.minimum(s + k, e)) * np.uint64(2 * k + 1))
     for k in (3, 4):
         parts.append(hash_spans(data, np.maximum(e - k, s), e) * np.uint64(2 * k + 15))
-    rows = (np.column_stack(parts) >> np.uint64(40)).astype(np.int64) % TABLE
+    rows = (np.column_stack(parts) >> np.uint64(40)).astype(np.int64) % HASHED
     return rows, which, bounds
 
 
@@ -55,17 +57,21 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Network:
     """Weights, the forward pass over many windows at once, and its gradients."""
 
-    def __init__(self, seed: int = 7) -> None:
+    def __init__(self, known: np.ndarray, seed: int = 7) -> None:
+        """``known``: hashed parts with an embedding; all others share row 0, which stays zero."""
         rng = np.random.default_rng(seed)
+        self.rows = np.zeros(HASHED, np.int32)
+        self.rows[known] = 1 + np.arange(len(known))
         u = UNITS
 
         def draw(*shape: int, scale: float = 0.3) -> np.ndarray:
             return (rng.standard_normal(shape) * scale).astype(np.float32)
 
         self.w = {
-            "embed": draw(TABLE, u, scale=0.1), "inputs": draw(u, 6 * u), "bias": np.zeros(6 * u, np.float32),
+            "embed": draw(1 + len(known), u, scale=0.1), "inputs": draw(u, 6 * u), "bias": np.zeros(6 * u, np.float32),
             "states0": draw(u, 3 * u), "states1": draw(u, 3 * u), "attend": draw(2 * u), "out": draw(2 * u), "level": np.full(1, -1.0, np.float32),
         }
+        self.w["embed"][0] = 0
 
     def word_table(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Vectors of distinct words, and what they add to the gates of both directions."""
@@ -134,6 +140,7 @@ class Network:
         d_vectors = d_table @ w["inputs"].T * (3 / rows.shape[1])
         g["embed"] = np.zeros_like(w["embed"])
         np.add.at(g["embed"], rows.ravel(), np.repeat(d_vectors, rows.shape[1], axis=0))
+        g["embed"][0] = 0
         return g
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -143,7 +150,7 @@ class Network:
             rows, which, bounds = word_inputs(data, offsets)
             first, length, row = windows(bounds)
             best = np.zeros(len(offsets) - 1)
-            np.maximum.at(best, row, _sigmoid(self.logits(rows, which, first, length)))
+            np.maximum.at(best, row, _sigmoid(self.logits(self.rows[rows], which, first, length)))
             found.append(best)
         return np.concatenate(found) if found else np.zeros(0)
 
@@ -161,8 +168,8 @@ def tokens(first: np.ndarray, which: np.ndarray) -> np.ndarray:
 
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int = 7) -> Network:
     """Train on the window of each text that scores highest so far, at first on all windows."""
-    net = Network(seed)
     if len(np.unique(labels)) < 2:
+        net = Network(np.zeros(0, np.int64), seed)
         if len(labels):
             net.w["level"][:] = 4 if labels[0] else -4
         return net
@@ -171,6 +178,11 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int = 7) ->
     sizes = np.concatenate([np.diff(o) for _, _, o in text_slices(texts)])
     rows, which, bounds = word_inputs(data, np.concatenate([[0], np.cumsum(sizes)]))
     first, length, row = windows(bounds)
+    pairs = np.unique(np.repeat(np.arange(len(labels)), np.diff(bounds)) * len(rows) + which)
+    text, word = np.divmod(pairs, len(rows))
+    held = np.unique((text[:, None] * HASHED + rows[word]).ravel()) % HASHED
+    net = Network(np.flatnonzero(np.bincount(held, minlength=HASHED) >= SEEN), seed)
+    rows = net.rows[rows]
     mean = {k: np.zeros_like(v) for k, v in net.w.items()}
     square = {k: np.zeros_like(v) for k, v in net.w.items()}
     step = 0
@@ -182,6 +194,8 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int = 7) ->
             order = np.lexsort((-logit, row))
             chosen = order[np.concatenate([[True], row[order][1:] != row[order][:-1]])]
             chosen = rng.permutation(np.concatenate([chosen, rng.choice(np.flatnonzero(labels[row] == 0), len(chosen) // 2)]))
+        # A small sample is gone through several times, so that a round has enough steps.
+        chosen = np.concatenate([rng.permutation(chosen) for _ in range(max(1, ROUND_WINDOWS // len(chosen)))])
         for at in range(0, len(chosen), 128):
             pick = chosen[at : at + 128]
             used, local = np.unique(tokens(first[pick], which), return_inverse=True)
