@@ -2,9 +2,9 @@
 
 Jobs take ``(spark, folder)`` where the folder holds ``workbooks.parquet``, ``exam_rows.parquet``
 and ``resit_rows.parquet``. Reports, checks and clean-row profiles read the build of that input:
-the clean rows and five tables written once under the shared folder and recorded with the input
-files' size and modification time and the package's source digest; a matching build is reused,
-otherwise one is made first. ``load`` is the full, checked rebuild that publishes a version.
+the clean rows and five tables written once under the shared folder and recorded with digests of
+the input's rows and of the package's source; a matching build is reused, otherwise one is made
+first. ``load`` is the full, checked rebuild that publishes a version.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notaflow.operators.clean import clean_rows, union_sessions, validate_raw_rows
 from notaflow.operators.keys import ORDER
-from notaflow.plans.normalize import Tables, build_tables
+from notaflow.plans.normalize import Tables
 from notaflow.session import input_key, work_path
 from notaflow.sinks.publish import commit, newest_version, publish, read_version, write_version
-from notaflow.sources.tables import input_fingerprint, read_sources
+from notaflow.sources.tables import input_digests, read_sources
 
 
 def tagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,11 +46,6 @@ def without_order(df: DataFrame) -> DataFrame:
     return df.drop(ORDER)
 
 
-def built(spark: SparkSession, folder: str) -> Tables:
-    """The five tables computed from the sources, lazily and unpublished."""
-    return build_tables(clean_from_source(spark, folder))
-
-
 def published_root(spark: SparkSession, folder: str) -> str:
     """Where the checked, published versions of this input live."""
     return work_path(spark, "published", input_key(folder.rstrip("/")))
@@ -75,10 +70,12 @@ CODE_VERSION = _code_version()
 
 
 def fingerprint(spark: SparkSession, folder: str) -> dict:
-    """Size and modification time of the three input files (a handful of metadata rows) and
-    the version of the code that builds from them."""
-    rows = input_fingerprint(spark, folder).collect()
-    return {"inputs": sorted([r.path, r.length, r.mtime] for r in rows), "code": CODE_VERSION}
+    """Digests of all rows of the three inputs, and the version of the code that builds from them.
+
+    Files are read rather than trusted by name, size or time: a changed value must never be
+    answered from an older build.
+    """
+    return {"inputs": input_digests(read_sources(spark, folder)), "code": CODE_VERSION}
 
 
 class RawRowsRejected(RuntimeError):

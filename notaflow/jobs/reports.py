@@ -7,9 +7,12 @@ one report of ``notaflow.plans.reports``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from notaflow.jobs import inputs
 from notaflow.jobs.inputs import tables
 from notaflow.plans import reports
+from notaflow.sinks.publish import new_version, newest_version, read_version
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,3 +158,26 @@ def schools_without_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def inconsistent_final_status(spark: SparkSession, folder: str) -> DataFrame:
     """Results whose final status contradicts their slot statuses or final average."""
     return reports.inconsistent_final_status(tables(spark, folder))
+
+
+def run_validation_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ten validation queries on the newest published version and keep each result.
+
+    A version is published first when there is none. Results are stored per version and run under
+    the shared folder; returns them as (version, query_name, result), one JSON text per row.
+    """
+    root = inputs.published_root(spark, folder)
+    version = newest_version(spark, root)
+    if version:
+        published = read_version(spark, root, version)
+    else:
+        version, published = inputs.load(spark, folder)
+    run = f"{root}_validation/{version}/{new_version()}"
+    kept = None
+    for name in reports.VALIDATION_QUERIES:
+        getattr(reports, name)(published).write.parquet(f"{run}/{name}")
+        rows = spark.read.parquet(f"{run}/{name}")
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        part = rows.select(F.lit(version).alias("version"), F.lit(name).alias("query_name"), as_json.alias("result"))
+        kept = part if kept is None else kept.unionByName(part)
+    return kept

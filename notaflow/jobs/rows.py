@@ -100,5 +100,4 @@ def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     from notaflow.streaming import status_counts
 
     state = work_path(spark, "streams", "status_counts", input_key(folder.rstrip("/")), CODE_VERSION)
-    status_counts.run(spark, folder, state)
-    return status_counts.latest_counts(spark, state)
+    return status_counts.count_files(spark, folder, state)

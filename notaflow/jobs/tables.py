@@ -128,16 +128,20 @@ def publish_results_by_session(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the workbooks one by one into append-only tables; returns the final exam_subjects.
 
-    Progress is kept per input fingerprint in the shared folder, so a rerun resumes at the first
-    workbook not yet loaded (and does nothing once all are loaded).
+    Progress is kept per input folder in the shared folder with a digest of each loaded workbook's
+    rows: a rerun loads only workbooks that are new. When a loaded workbook has changed, the
+    tables are started afresh beside the old ones.
     """
-    import hashlib
-    import json
+    from notaflow.sinks.incremental import load_incrementally, loaded_workbooks
+    from notaflow.sources.tables import content_digest, read_workbooks, table_path
 
-    from notaflow.sinks.incremental import load_incrementally
-    from notaflow.sources.tables import read_workbooks, table_path
-
-    digest = hashlib.sha1(json.dumps(inputs.fingerprint(spark, folder), sort_keys=True).encode()).hexdigest()[:12]
-    root = work_path(spark, "incremental", input_key(folder), digest)
+    clean = inputs.clean(spark, folder)
+    digests = {r.workbook_id: r.digest for r in content_digest(clean, "workbook_id").collect()}  # one row per workbook
+    start = 0
+    while True:
+        root = work_path(spark, "incremental", input_key(folder), inputs.CODE_VERSION, str(start))
+        if all(digests.get(rec["workbook_id"], "") == rec["digest"] for rec in loaded_workbooks(spark, root)):
+            break
+        start += 1
     workbooks = read_workbooks(spark, table_path(folder, "workbooks"))
-    return load_incrementally(spark, inputs.clean(spark, folder), workbooks, root).exam_subjects
+    return load_incrementally(spark, clean, workbooks, root, digests=digests).exam_subjects

@@ -1,39 +1,17 @@
-"""Key lookups against dimensions, with broadcast only behind a measured size.
+"""Key lookups against dimensions.
 
-A dimension is broadcast when its row count, measured on the persisted dimension, is at most
-``notaflow.broadcast.maxRows`` (default 500,000). Larger ones fall back to a shuffled join,
-where adaptive execution splits partitions of skewed keys.
+Lookups are plain joins: Spark broadcasts a side whose size in bytes is under
+``spark.sql.autoBroadcastJoinThreshold``, as planned or as measured by adaptive execution, and
+splits the partitions of skewed keys otherwise.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_CONF = "notaflow.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def sized(dim: DataFrame) -> tuple[DataFrame, bool]:
-    """Persist a dimension, count it, and say whether it is small enough to broadcast.
-
-    The persisted copy is reused by every lookup against it; a lost block is recomputed from
-    lineage.
-    """
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    return dim, dim.count() <= broadcast_limit(dim)
-
-
-def maybe_broadcast(dim: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(dim) if small else dim
-
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     """Join condition where NULL equals NULL on every key pair."""

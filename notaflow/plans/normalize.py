@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notaflow.operators.joins import maybe_broadcast, null_safe_on, sized
+from notaflow.operators.joins import null_safe_on
 from notaflow.operators.keys import ORDER, assign_ids, first_appearance, first_rows
 from notaflow.schema import SLOTS, SPEC, TABLE_NAMES
 
@@ -106,10 +106,7 @@ def build_candidates(clean: DataFrame, schools: DataFrame, specializations: Data
         ),
         ["cod_unic_candidat"],
     )
-    schools, schools_small = sized(schools.select("school_id", "siiir_code"))
-    specs, specs_small = sized(specializations)
-    school_dim = maybe_broadcast(schools, schools_small)
-    spec_dim = maybe_broadcast(specs, specs_small)
+    school_dim, spec_dim = schools.select("school_id", "siiir_code"), specializations
     with_school = firsts.join(school_dim, firsts["unitate_siiir"] == school_dim["siiir_code"], "left")
     pairs = list(zip(SPECIALIZATION_KEYS, ["specialization_name", "profile", "track"]))
     with_spec = with_school.join(spec_dim, null_safe_on(with_school, spec_dim, pairs), "left")
@@ -125,23 +122,12 @@ def build_candidates(clean: DataFrame, schools: DataFrame, specializations: Data
     )
 
 
-def candidate_load_order(clean: DataFrame) -> DataFrame:
-    """Candidate codes with the position of their first row, the order candidates are written."""
-    return first_appearance(clean.select("cod_unic_candidat", ORDER), ["cod_unic_candidat"]).select(
-        F.col("cod_unic_candidat").alias("candidate_id"), ORDER
-    )
-
-
 def lookup_subject_ids(clean: DataFrame, subjects: DataFrame) -> DataFrame:
     """Add ``subject_eX_id`` for the four slots from one subject dimension; NULL subject, NULL id."""
-    subjects, small = sized(subjects)
     out = clean
     for s in SLOTS:
-        dim = maybe_broadcast(
-            subjects.where(F.col("exam_code") == s).select(
-                F.col("subject_name").alias(f"_name_{s}"), F.col("subject_id").alias(f"subject_{s}_id")
-            ),
-            small,
+        dim = subjects.where(F.col("exam_code") == s).select(
+            F.col("subject_name").alias(f"_name_{s}"), F.col("subject_id").alias(f"subject_{s}_id")
         )
         out = out.join(dim, out[f"subiect_{s}"] == dim[f"_name_{s}"], "left").drop(f"_name_{s}")
     return out
@@ -149,8 +135,8 @@ def lookup_subject_ids(clean: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def build_exam_results(clean: DataFrame, subjects: DataFrame) -> DataFrame:
     """One row per clean row, never deduplicated, ids 1..N in source order, four subject ids."""
-    with_ids = lookup_subject_ids(clean, subjects)
-    ided = assign_ids(with_ids, "exam_result_id", [ORDER])
+    # Ids come first, so that counting rows for them reads one column and joins nothing.
+    ided = lookup_subject_ids(assign_ids(clean, "exam_result_id", [ORDER]), subjects)
     renamed = ided.select(
         "exam_result_id",
         F.col("cod_unic_candidat").alias("candidate_id"),
@@ -174,7 +160,7 @@ def build_exam_results(clean: DataFrame, subjects: DataFrame) -> DataFrame:
 
 
 def build_tables(clean: DataFrame) -> Tables:
-    """All five tables from the clean rows, lazily; dimensions are persisted for their lookups."""
+    """All five tables from the clean rows, lazily."""
     schools = build_schools(clean)
     specializations = build_specializations(clean)
     subjects = build_exam_subjects(clean)

@@ -38,10 +38,10 @@ ID_COLUMNS = {t: SPEC[t].key for t in TABLE_NAMES}
 def loaded_workbooks(spark: SparkSession, root: str) -> list[dict]:
     """Commit records of the loaded workbooks (one small row per workbook of the manifest)."""
     try:
-        rows = spark.read.schema("workbook_id long, attempt string, max_ids string").json(f"{root}/{LOADED}/*").collect()
+        rows = spark.read.schema("workbook_id long, attempt string, max_ids string, digest string").json(f"{root}/{LOADED}/*").collect()
     except AnalysisException:
         return []
-    return [{"workbook_id": r.workbook_id, "attempt": r.attempt, "max_ids": json.loads(r.max_ids)} for r in rows]
+    return [{"workbook_id": r.workbook_id, "attempt": r.attempt, "max_ids": json.loads(r.max_ids), "digest": r.digest} for r in rows]
 
 
 def current_tables(spark: SparkSession, root: str, loaded: list[dict]) -> Tables:
@@ -148,9 +148,10 @@ def gate_additions(current: Tables, added: Tables, workbook_id: int) -> None:
         raise ConstraintViolation(f"workbook {workbook_id} not loaded: {detail}")
 
 
-def load_workbook(spark: SparkSession, root: str, workbook_id: int, clean: DataFrame, loaded: list[dict]) -> dict:
+def load_workbook(spark: SparkSession, root: str, workbook_id: int, clean: DataFrame, loaded: list[dict], digest: str = "") -> dict:
     """Add one workbook: write its additions, check the resulting tables, then commit."""
-    max_ids = loaded[-1]["max_ids"] if loaded else {t: 0 for t in TABLE_NAMES if t != "candidates"}
+    # Workbooks may have been loaded in any order, so the largest ids of all of them count.
+    max_ids = {t: max([0, *(rec["max_ids"][t] for rec in loaded)]) for t in TABLE_NAMES if t != "candidates"}
     current = current_tables(spark, root, loaded)
     attempt = f"wb={workbook_id}-{uuid.uuid4().hex[:12]}"
 
@@ -167,18 +168,19 @@ def load_workbook(spark: SparkSession, root: str, workbook_id: int, clean: DataF
     candidates, results = entity_additions(clean, current, dims, max_ids)
     added = Tables(*dims, write("candidates", candidates), write("exam_results", results))
     gate_additions(current, added, workbook_id)
-    record = {"workbook_id": workbook_id, "attempt": attempt, "max_ids": json.dumps(_max_ids(max_ids, added))}
-    spark.createDataFrame([record], "workbook_id long, attempt string, max_ids string").coalesce(1).write.mode(
+    record = {"workbook_id": workbook_id, "attempt": attempt, "max_ids": json.dumps(_max_ids(max_ids, added)), "digest": digest}
+    spark.createDataFrame([record], "workbook_id long, attempt string, max_ids string, digest string").coalesce(1).write.mode(
         "error"
-    ).json(f"{root}/{LOADED}/wb={workbook_id}")
-    return {"workbook_id": workbook_id, "attempt": attempt, "max_ids": json.loads(record["max_ids"])}
+    ).json(f"{root}/{LOADED}/{attempt}")  # a name of its own: what a stopped run left is not in the way
+    return record | {"max_ids": json.loads(record["max_ids"])}
 
 
 def load_incrementally(
-    spark: SparkSession, clean: DataFrame, workbooks: DataFrame, root: str, stop_after: int | None = None
+    spark: SparkSession, clean: DataFrame, workbooks: DataFrame, root: str, stop_after: int | None = None, digests: dict[int, str] | None = None
 ) -> Tables:
     """Load every not yet loaded workbook in load order; ``stop_after`` stops after that many
-    workbooks in this call, as an interrupted run would. Returns the tables after the call."""
+    workbooks in this call, as an interrupted run would. ``digests`` are kept with each workbook's record. Returns the
+    tables after the call."""
     manifest = workbooks.select("workbook_id", "load_ord").orderBy("load_ord").collect()
     by_ord = {r.workbook_id: r.load_ord for r in manifest}
     staged = None
@@ -194,7 +196,7 @@ def load_incrementally(
             staged = write_clean_rows(clean, f"{root}/clean_rows/{uuid.uuid4().hex[:12]}")
         # The filter on the partition column reads only this workbook's folder.
         rows = staged.where((F.col("load_ord") == F.lit(wb.load_ord)) & (F.col("workbook_id") == F.lit(wb.workbook_id)))
-        loaded.append(load_workbook(spark, root, wb.workbook_id, rows, loaded))
+        loaded.append(load_workbook(spark, root, wb.workbook_id, rows, loaded, (digests or {}).get(wb.workbook_id, "")))
         count += 1
     return current_tables(spark, root, loaded)
 

@@ -62,10 +62,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_tables(tables: Tables, folder: str) -> Tables:
-    return Tables(*[write_table(df, f"{folder}/{name}") for name, df in tables.items()])
-
-
 ROWS_PER_FILE_CONF = "notaflow.rowsPerFile"
 DEFAULT_ROWS_PER_FILE = 4_000_000
 

@@ -90,6 +90,14 @@ def test_sql_literals(spark):
     assert [tuple(r) for r in got] == [("7", "1", "'O''B'"), ("8.35", "0", "NULL"), ("NULL", "NULL", "'\"x\"'")]
 
 
+def test_real_literals_read_back_exactly(spark):
+    values = [1e20, -1e20, 2.0**63, 1e15, 123456789.5, -12345678.25, 0.00012345678901234567, 0.001, 1.5e-9, 1.7e308, -0.5, 9007199254740993.0]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    texts = [r[0] for r in df.select(sql_literal(F.col("d"), "real", "sqlite")).collect()]
+    assert [float(t) for t in texts] == values
+    assert texts[0] == "1" + "0" * 20 and texts[6] == "0.00012345678901234567"
+
+
 @pytest.mark.parametrize("n,statements", [(0, 0), (500, 1), (501, 2)])
 def test_insert_batches_of_500(spark, n, statements):
     df = spark.range(1, n + 1).select(
@@ -149,9 +157,13 @@ def _tiny_xlsx(rows: list[tuple[int, list]]) -> bytes:
 
 
 def test_workbook_scan_reads_by_header_and_na_tokens(spark, tmp_path):
+    from notaflow.sources.workbooks import HEADER_TO_COLUMN
+
+    used = ("clasa", "cod_unic_candidat", "unitate_siiir", "observatii")
+    others = [h for h, c in HEADER_TO_COLUMN.items() if c not in used]
     content = _tiny_xlsx(
         [
-            (1, ["Observații", "Clasa", "Cod unic candidat", "Unitate (SIIIR)"]),
+            (1, ["Observații", "Clasa", "Cod unic candidat", "Unitate (SIIIR)", *others]),
             (2, ["x", "N/A", 101, "0012"]),
             (4, [None, " N/A ", 102.0, "0034"]),
             (5, [None, None, None, None]),
@@ -159,7 +171,11 @@ def test_workbook_scan_reads_by_header_and_na_tokens(spark, tmp_path):
     )
     (tmp_path / "wb").mkdir()
     (tmp_path / "wb" / "a.xlsx").write_bytes(content)
-    wb, _, _ = golden_sources(spark)
+    every = golden_sources(spark)[0]
+    wb = every.where("workbook_id = 1").withColumn("path", F.lit("a.xlsx"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        scan_workbooks(spark, every.withColumn("path", F.lit("missing.xlsx")), str(tmp_path / "wb")).count()
+    assert scan_workbooks(spark, wb, f"file://{tmp_path}/wb").count() == 2
     got = scan_workbooks(spark, wb, str(tmp_path / "wb")).select("workbook_id", "row_no", "cod_unic_candidat", "clasa", "unitate_siiir", "exam_session")
     assert bag(got) == [(1, 2, 101, None, "0012", "iunie_2025"), (1, 4, 102, " N/A ", "0034", "iunie_2025")]
 
@@ -201,3 +217,12 @@ def test_script_parts_concatenate_in_load_order(spark, tmp_path, dialect):
     assert order == sorted(order) and max(text.rfind("CREATE TABLE"), 0) < order[0]
     assert text.count("INSERT INTO") == 5
     assert ("'XII \"B\"'" if dialect == "sqlite" else "'XII ''B'''") in text
+
+
+def test_first_results_without_candidate_are_skipped_and_counted(spark):
+    t = build_tables(clean_rows(union_sessions(*golden_sources(spark))))
+    lost = F.when(F.col("exam_result_id") <= 2, F.lit(-1)).otherwise(F.col("candidate_id")).cast("long")
+    broken = Tables(*[df.withColumn("candidate_id", lost) if name == "exam_results" else df for name, df in t.items()])
+    expected = [r.candidate_id for r in t.exam_results.where("exam_result_id in (3, 4)").orderBy("exam_result_id").collect()]
+    assert [r.candidate_id for r in reports.result_details(broken, k=2).collect()] == expected
+    assert tuple(reports.fk_integrity(broken).first()) == (0, 0, 2, 0)
