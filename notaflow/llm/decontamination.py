@@ -86,10 +86,12 @@ def latent_words(documents: DataFrame, seed: int = 11) -> np.ndarray:
     held = summed(np.ones(FEATURES), None)[:, 0]
     weights = np.log((held.sum() / HALF + 2) / (held + 1)).clip(0.05)
     basis = np.random.default_rng(seed).standard_normal((FEATURES, LATENT))
-    for _ in range(2):
-        basis, _ = np.linalg.qr(summed(weights, basis) + 1e-9 * basis)
-    # The sample spans few directions when it is small; the benchmark's own words must keep theirs.
-    return (weights[:, None] * basis).astype(np.float32)
+    basis, _ = np.linalg.qr(summed(weights, basis) + 1e-9 * basis)
+    squares, turn = np.linalg.eigh(basis.T @ (summed(weights, basis) + 1e-9 * basis))
+    # Scaled by the singular values, or else frequent words would make all passages look alike. A
+    # small sample spans few directions; the others keep a scale of their own.
+    scale = 1 / np.sqrt(np.maximum(squares, max(squares.max() * 1e-4, 1e-9)))
+    return (weights[:, None] * (basis @ turn) * scale).astype(np.float32)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -142,6 +144,7 @@ def _search(item_ids: pa.Array, item_texts: pa.Array, table: np.ndarray):
         for held, value in ((items, text), (answers, sentences[-1] if sentences else "")):
             words = [hashed_words(d, o)[0] for _, d, o in text_slices(pa.array([value]))]
             held.append(np.concatenate(words))
+    listed = [i.tolist() for i in items]
     bounds = np.concatenate([[0], np.cumsum([len(i) for i in items])]).astype(np.int64)
     vectors, _, item_of = passage_vectors(table, np.concatenate([*items, np.zeros(0, np.uint64)]), bounds)
 
@@ -161,12 +164,15 @@ def _search(item_ids: pa.Array, item_texts: pa.Array, table: np.ndarray):
                             continue
                         words_of, start = items[item], first[a + p]
                         stretch = words[max(rows[doc], start - len(words_of)) : min(rows[doc + 1], start + 2 * HALF + len(words_of))]
+                        held = set(stretch.tolist())
+                        if sum(w in held for w in listed[item]) < PARAPHRASED * len(words_of):
+                            continue  # the common subsequence cannot be longer than this
                         share = common_subsequence(words_of, stretch) / len(words_of)
                         if share >= COPIED or share >= PARAPHRASED and _holds(stretch, answers[item]):
                             best[doc, item] = (max(known[0], float(cosine[p, v])), max(known[1], share))
                 for (doc, item), (similarity, share) in sorted(best.items()):
-                    for held, value in zip(out, (top + doc, item, similarity, share)):
-                        held.append(value)
+                    for column, value in zip(out, (top + doc, item, similarity, share)):
+                        column.append(value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(out[0], pa.int64())), item_ids.take(pa.array(out[1], pa.int64())), pa.array(out[2], pa.float64()), pa.array(out[3], pa.float64())],
                 names=["doc_id", "item_id", "similarity", "common_words"],
