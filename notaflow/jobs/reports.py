@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from notaflow.jobs import inputs
 from notaflow.jobs.inputs import tables
-from notaflow.plans import reports
+from notaflow.plans import reports, standings, variants
+from notaflow.session import input_key, work_path
 from notaflow.sinks.publish import new_version, newest_version, read_version
 
 
@@ -181,3 +182,30 @@ def run_validation_suite(spark: SparkSession, folder: str) -> DataFrame:
         part = rows.select(F.lit(version).alias("version"), F.lit(name).alias("query_name"), as_json.alias("result"))
         kept = part if kept is None else kept.unionByName(part)
     return kept
+
+
+def current_exam_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the results in force as a table of their own; returns its rows read back."""
+    path = work_path(spark, "current_results", input_key(folder), new_version())
+    standings.current_exam_results(tables(spark, folder).exam_results).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def session_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of passed candidates in their session and school."""
+    return standings.session_ranking(tables(spark, folder))
+
+
+def appeal_outcomes_by_school(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school of the candidate: appeals and how many changed the grade."""
+    return standings.appeal_outcomes_by_school(tables(spark, folder))
+
+
+def subject_pass_rates_by_school(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school and compulsory subject: results and pass rate of the paper."""
+    return standings.subject_pass_rates_by_school(tables(spark, folder))
+
+
+def dimension_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects and specializations stored more than once because of their spelling."""
+    return variants.dimension_spelling_variants(tables(spark, folder))

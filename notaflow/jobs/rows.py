@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notaflow.jobs.inputs import clean, tagged, without_order
 from notaflow.operators import clean as cleaning
-from notaflow.plans import profiling
+from notaflow.plans import profiling, variants
 from notaflow.sources.tables import read_sources, read_workbooks, table_path
 
 
@@ -101,3 +101,8 @@ def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     state = work_path(spark, "streams", "status_counts", input_key(folder.rstrip("/")), CODE_VERSION)
     return status_counts.count_files(spark, folder, state)
+
+
+def candidate_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive states of each candidate, with the sessions in which they held."""
+    return variants.candidate_versions(clean(spark, folder), read_workbooks(spark, table_path(folder, "workbooks")))

@@ -145,3 +145,23 @@ def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
         start += 1
     workbooks = read_workbooks(spark, table_path(folder, "workbooks"))
     return load_incrementally(spark, clean, workbooks, root, digests=digests).exam_subjects
+
+
+def reconcile_workbook_load(spark: SparkSession, folder: str, files: str) -> DataFrame:
+    """Load the workbook files under ``files`` and compare each session's row counts with the source.
+
+    The rows read and the results built from them are written first, and counted from there.
+    """
+    from notaflow.operators.clean import clean_rows
+    from notaflow.plans.load_report import reconcile_load
+    from notaflow.plans.normalize import build_exam_results, build_exam_subjects
+    from notaflow.sources.tables import read_sources
+    from notaflow.sources.workbooks import scan_workbooks
+
+    src = read_sources(spark, folder)
+    path = work_path(spark, "reconciled", input_key(folder), new_version())
+    scan_workbooks(spark, src.workbooks, files).write.parquet(f"{path}/rows")
+    read = spark.read.parquet(f"{path}/rows")
+    clean = clean_rows(read)
+    build_exam_results(clean, build_exam_subjects(clean)).write.parquet(f"{path}/exam_results")
+    return reconcile_load(src.workbooks, [src.exam_rows, src.resit_rows], read, spark.read.parquet(f"{path}/exam_results"))
