@@ -9,6 +9,7 @@ number of its ids. A reader needs two small reads for any document. Layout, all
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -67,19 +68,15 @@ class WordTokens:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.library = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, np.ndarray] = {}
 
     def learn(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), 2000):
-            part = words[at : at + 2000]
-            texts = [w.decode() for w in part]
-            coded = self.library.encode(" ".join(texts), add_special_tokens=False)
-            ends = np.cumsum([len(t) + 1 for t in texts])
-            ids = np.array(coded.ids, dtype=np.uint32)
-            starts = np.array([o[0] for o in coded.offsets], dtype=np.int64)
-            cuts = np.searchsorted(np.searchsorted(ends, starts, "right"), np.arange(1, len(part)))
-            self.known.update(zip(part, np.split(ids, cuts)))
+        for at in range(0, len(words), 20_000):
+            part = words[at : at + 20_000]
+            coded = self.library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, np.array(c.ids, dtype=np.uint32)) for w, c in zip(part, coded))
 
     def encode(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
         """Ids of each text, followed by the end id."""
