@@ -2,9 +2,9 @@
 
 Each shard keeps its documents' word weights, and for every word the largest weight within each
 small block of documents. A query first sums these maxima: no document of a block can score more.
-Blocks are then scored from the highest bound down until the bound falls below the k-th best score
-so far. Word frequencies and lengths are those of the whole corpus, so the shards' results merge
-exactly.
+A block is scored only for the queries whose bound reaches their k-th best score so far, which a
+task carries from shard to shard. Word frequencies and lengths are those of the whole corpus, so the
+tasks' results merge exactly.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ from notaflow.llm.files import new_folder
 from notaflow.llm.words import hashed_words, text_slices
 
 K1, B = 1.2, 0.75
-BLOCK = 16  # documents that share one bound per word
+BLOCK = 32  # documents that share one bound per word
 QUERIES_AT_ONCE = 2_000  # held by a task; more are searched in further passes
+QUERIES_SCORED = 500  # of these, scored together
+ROUNDING = 1 + 1e-4  # lifts 32-bit sums above the exact ones, so that pruning loses nothing
+DIGITS = 9  # of the exact scores
 
 
 def index_shards(documents: DataFrame) -> DataFrame:
@@ -58,48 +61,61 @@ def index_shards(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-class ShardSearch:
-    """One shard ready for queries."""
-
-    def __init__(self, words: np.ndarray, weight: np.ndarray, word: np.ndarray, stops: np.ndarray) -> None:
-        self.words, self.weight, self.word, self.stops = words, weight, word, stops
-        row = np.repeat(np.arange(len(stops) - 1), np.diff(stops))
-        cell = word.astype(np.int64) * (len(stops) // BLOCK + 1) + row // BLOCK
-        order = np.lexsort((-weight, cell))
-        top = order[np.concatenate([[True], np.diff(cell[order]) > 0])] if len(order) else order
-        self.block, self.bound = row[top] // BLOCK, weight[top]
-        self.lists = np.searchsorted(word[top], np.arange(len(words) + 1))
-        self.query = np.zeros(len(words), dtype=bool)
-
-    def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the k best documents for a set of words; ties go to earlier rows."""
-        at = np.searchsorted(self.words, query)
-        at = at[at < len(self.words)]
-        at = at[np.isin(self.words[at], query)]
-        if not len(at):
-            return np.zeros(0, np.int64), np.zeros(0)
-        size = self.lists[at + 1] - self.lists[at]
-        entry = np.arange(size.sum()) + np.repeat(self.lists[at] - np.cumsum(size) + size, size)
-        bounds = np.bincount(self.block[entry], self.bound[entry], minlength=(len(self.stops) + BLOCK - 2) // BLOCK)
-        self.query[at] = True
-        rows, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        order = np.argsort(-bounds)
-        step, done = 4, 0
-        while done < len(order) and bounds[order[done]] > 0 and bounds[order[done]] * (1 + 1e-9) >= least:
-            chosen = order[done : done + step]
-            chosen = np.sort(chosen[bounds[chosen] * (1 + 1e-9) >= max(least, 1e-300)])
-            row = (chosen[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            row = row[row < len(self.stops) - 1]
-            size = self.stops[row + 1] - self.stops[row]
-            cell = np.arange(size.sum()) + np.repeat(self.stops[row] - np.cumsum(size) + size, size)
-            score = np.bincount(np.repeat(np.arange(len(row)), size), self.weight[cell] * self.query[self.word[cell]], minlength=len(row))
-            rows, scores = np.concatenate([rows, row[score > 0]]), np.concatenate([scores, score[score > 0]])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            least = scores[-1] if len(scores) == k else 0.0
-            done, step = done + step, step * 2
-        self.query[at] = False
-        return rows, scores
+class Best:
+    """The k best documents so far of a group of queries; ties go to the smaller key."""
+
+    def __init__(self, names: np.ndarray, words: list[np.ndarray], k: int) -> None:
+        self.names, self.k = names, k
+        self.words, self.at = np.unique(np.concatenate(words), return_inverse=True)
+        self.row = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        self.scores = np.zeros((len(words), k))
+        self.keys = np.repeat(names[:, None], k, axis=1)  # those with a score of 0 are never read
+
+    def incidence(self, words: np.ndarray) -> np.ndarray:
+        """Which of a shard's sorted words (rows) each query (columns) holds, as zeros and ones."""
+        place = np.minimum(np.searchsorted(words, self.words), max(0, len(words) - 1))
+        known = (words[place] == self.words)[self.at] if len(words) else np.zeros(len(self.at), dtype=bool)
+        held = np.zeros((len(words), len(self.names)), np.float32)
+        held[place[self.at[known]], self.row[known]] = 1
+        return held
+
+    def add(self, queries: np.ndarray, keys: np.ndarray, scores: np.ndarray) -> None:
+        """Offer documents to some queries; ``scores`` is (query, document)."""
+        scores[self.names[queries][:, None] == keys] = 0
+        better = ((scores > 0) & (scores >= self.scores[queries, -1:])).any(axis=1)
+        queries = queries[better]
+        scores = np.concatenate([self.scores[queries], scores[better]], axis=1)
+        keys = np.concatenate([self.keys[queries], np.broadcast_to(keys, (len(queries), len(keys)))], axis=1)
+        order = np.lexsort((keys, -scores), axis=1)[:, : self.k]
+        self.scores[queries], self.keys[queries] = np.take_along_axis(scores, order, 1), np.take_along_axis(keys, order, 1)
+
+
+class Shard:
+    """One shard's weights by document, and the largest weight of each word per block of documents."""
+
+    def __init__(self, keys: np.ndarray, words: np.ndarray, weight: np.ndarray, word: np.ndarray, stops: np.ndarray) -> None:
+        self.keys, self.words, self.weight, self.word, self.stops = keys, words, weight, word, stops
+        self.short = weight.astype(np.float32)
+        block = np.repeat(np.arange(len(keys)) // BLOCK, np.diff(stops))
+        self.bound = np.zeros((-(-len(keys) // BLOCK), len(words)), np.float32)
+        np.maximum.at(self.bound, (block, word), self.short)
+
+    def search(self, best: Best) -> None:
+        """Score each block's documents unless no query's bound reaches its k-th best score so far."""
+        held = best.incidence(self.words)
+        bounds = self.bound @ held * ROUNDING
+        for block in np.argsort(-bounds.sum(axis=1)):
+            least = best.scores[:, -1]
+            if not ((bounds[block] > 0) & (bounds[block] >= least)).any():
+                continue
+            rows = range(block * BLOCK, min(len(self.keys), (block + 1) * BLOCK))
+            cells = [slice(self.stops[r], self.stops[r + 1]) for r in rows]
+            highest = np.max([self.short[c] @ held[self.word[c]] for c in cells], axis=0) * ROUNDING
+            queries = np.flatnonzero((highest > 0) & (highest >= least))
+            if len(queries):
+                # Summed in 64 bits and rounded, so that equal texts tie whatever the order of words.
+                exact = [self.weight[c] @ held[self.word[c][:, None], queries] for c in cells]
+                best.add(queries, self.keys[rows.start : rows.stop], np.round(np.column_stack(exact), DIGITS))
 
 
 def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -108,9 +124,11 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     A query is the set of all words of its text. ``queries`` has query_id and text; a document
     with the query's own id is not returned for it. Documents that share no word are not returned,
     so a query may have fewer than k rows, and one without words has none. Ties go to the smaller
-    doc_id. Rows that repeat an id are documents of their own; other columns are ignored.
+    doc_id. Rows that repeat an id are documents of their own, rows without doc_id or query_id are
+    left out, and other columns are ignored. Both ids have the same type.
     """
     spark = documents.sparkSession
+    documents = documents.where("doc_id is not null")
     folder = new_folder(spark, "search")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
@@ -149,25 +167,34 @@ def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _answer(queries, n: int, mean: float, k: int):
-    """A task that answers all queries of a pass on each of its shards."""
+    """A task that answers all queries of a pass on its shards, and returns its k best for each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = [(key, np.frombuffer(words, np.uint64)) for key, words in queries.value]
+        groups = [asked[a : a + QUERIES_SCORED] for a in range(0, len(asked), QUERIES_SCORED)]
+        found = [Best(_names([key for key, _ in g]), [words for _, words in g], k) for g in groups]
+        kind = pa.null()
         for batch in batches:
-            for shard in batch.to_pylist():
+            kind = batch.schema.field("keys").type.value_type
+            for at in range(batch.num_rows):
+                shard = batch.slice(at, 1).to_pylist()[0]
                 held = np.frombuffer(shard["totals"], np.uint64).astype(float)
                 rarity = np.log(1 + (n - held + 0.5) / (held + 0.5))
                 word, count = np.frombuffer(shard["word"], np.uint32), np.frombuffer(shard["count"], np.uint32).astype(float)
                 stops = np.array(shard["stops"])
                 length = np.repeat(np.array(shard["lengths"], dtype=float), np.diff(stops))
                 weight = rarity[word] * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean))
-                index = ShardSearch(np.frombuffer(shard["words"], np.uint64), weight, word, stops)
-                keys = shard["keys"]
-                for key, words in asked:
-                    rows, scores = index.top(words, k + 1)
-                    some = [(keys[r], s) for r, s in zip(rows.tolist(), scores.tolist()) if keys[r] != key]
-                    if some:
-                        kind = batch.schema.field("keys").type.value_type
-                        yield pa.RecordBatch.from_arrays([pa.array([key] * len(some), kind), pa.array([d for d, _ in some], kind), pa.array([s for _, s in some])], names=["query_id", "doc_id", "score"])
+                index = Shard(_names(shard["keys"]), np.frombuffer(shard["words"], np.uint64), weight, word, stops)
+                for best in found:
+                    index.search(best)
+        for best in found if kind != pa.null() else []:
+            query, place = np.nonzero(best.scores)
+            columns = [pa.array(best.names[query], kind), pa.array(best.keys[query, place], kind), pa.array(best.scores[query, place])]
+            yield pa.RecordBatch.from_arrays(columns, names=["query_id", "doc_id", "score"])
 
     return run
+
+
+def _names(keys: list) -> np.ndarray:
+    """Keys as an array: whole numbers as such, all others as objects."""
+    return np.array(keys, dtype=np.int64 if isinstance(keys[0], int) else object)
