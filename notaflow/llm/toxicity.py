@@ -73,16 +73,17 @@ class Network:
         }
         self.w["embed"][0] = 0
 
-    def word_table(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def word_table(self, rows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Vectors of distinct words, and what they add to the gates of both directions."""
         vectors = self.w["embed"][rows[:, 0]]
         for k in range(1, rows.shape[1]):
             vectors += self.w["embed"][rows[:, k]]
         vectors *= np.float32(3 / rows.shape[1])
-        return vectors, vectors @ self.w["inputs"] + self.w["bias"]
+        gates = vectors @ self.w["inputs"] + self.w["bias"]
+        return vectors, [np.ascontiguousarray(half) for half in np.split(gates, 2, axis=1)]
 
-    def forward(self, table: np.ndarray, token: np.ndarray, length: np.ndarray, keep: bool = False):
-        """Logits of windows; ``token`` is (step, window) into the rows of ``table``."""
+    def forward(self, table: list[np.ndarray], token: np.ndarray, length: np.ndarray, keep: bool = False):
+        """Logits of windows; ``token`` is (step, window) into the rows of both tables."""
         w, u, steps = self.w, UNITS, len(token)
         live = np.arange(steps)[:, None] < length
         full = live.all(axis=1)
@@ -90,7 +91,7 @@ class Network:
         trace: list[list] = [[], []]
         for way in (0, 1):
             h = np.zeros((token.shape[1], u), np.float32)
-            part = np.ascontiguousarray(table[:, 3 * u * way : 3 * u * (way + 1)])
+            part = table[way]
             for t in range(steps) if way == 0 else range(steps - 1, -1, -1):
                 x, a = part[token[t]], h @ w[f"states{way}"]
                 gates = _sigmoid(x[:, : 2 * u] + a[:, : 2 * u])
@@ -180,7 +181,8 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int = 7) ->
     first, length, row = windows(bounds)
     pairs = np.unique(np.repeat(np.arange(len(labels)), np.diff(bounds)) * len(rows) + which)
     text, word = np.divmod(pairs, len(rows))
-    held = np.unique((text[:, None] * HASHED + rows[word]).ravel()) % HASHED
+    held = np.sort((text[:, None] * HASHED + rows[word]).ravel())
+    held = held[np.diff(held, prepend=-1) > 0] % HASHED
     net = Network(np.flatnonzero(np.bincount(held, minlength=HASHED) >= SEEN), seed)
     rows = net.rows[rows]
     mean = {k: np.zeros_like(v) for k, v in net.w.items()}
