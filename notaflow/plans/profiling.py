@@ -70,7 +70,19 @@ DRIFT_ATTRIBUTES = ("sex", "forma_invatamant", "clasa", "promotie", "limba_moder
 
 def candidate_attribute_drift(clean: DataFrame) -> DataFrame:
     """Per candidate and attribute with more than one distinct value (NULL is a value): the number
-    of values. The specialization triple counts as one attribute."""
+    of values. The specialization triple counts as one attribute.
+
+    Most candidates never differ: one row per candidate with the extremes of each column finds the
+    others, and only their rows are unpivoted.
+    """
+    columns = (*DRIFT_ATTRIBUTES, "specializare", "profil", "fileira")
+    differs = [
+        (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))) for c in columns
+    ]
+    drifting = clean.groupBy("cod_unic_candidat").agg(
+        F.array_contains(F.array(*differs), True).alias("_differs")
+    ).where("_differs").select("cod_unic_candidat")
+    clean = clean.select("cod_unic_candidat", *columns).join(drifting, "cod_unic_candidat", "left_semi")
     values = [F.struct(F.lit(a).alias("attribute"), F.array(F.col(a)).alias("value")) for a in DRIFT_ATTRIBUTES]
     values.append(
         F.struct(F.lit("specialization").alias("attribute"), F.array("specializare", "profil", "fileira").alias("value"))
@@ -87,8 +99,14 @@ def candidate_attribute_drift(clean: DataFrame) -> DataFrame:
 
 def duplicate_result_rows(tagged: DataFrame) -> DataFrame:
     """Groups of two or more raw rows of one workbook equal in every exam cell (NULL equals NULL,
-    NaN equals NaN), with the smallest sheet row and the group size."""
-    groups = tagged.groupBy("workbook_id", *EXAM_COLUMNS).agg(
+    NaN equals NaN), with the smallest sheet row and the group size.
+
+    Hashes of the rows find the few that may repeat; only those are compared cell by cell.
+    """
+    key = ["workbook_id", "cod_unic_candidat", "_hash"]
+    hashed = tagged.withColumn("_hash", F.xxhash64(*EXAM_COLUMNS))
+    repeated = hashed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    groups = hashed.join(repeated, key, "left_semi").groupBy("workbook_id", *EXAM_COLUMNS).agg(
         F.min("row_no").alias("first_row_no"), F.count(F.lit(1)).alias("copies")
     )
     return groups.where(F.col("copies") >= 2).select("workbook_id", "first_row_no", "cod_unic_candidat", "copies")
