@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from notaflow.llm import vocabulary
 from notaflow.llm.files import new_folder
-from notaflow.llm.words import hashed_words, text_slices
+from notaflow.llm.words import distinct, hashed_words, text_slices
 
 K1, B = 1.2, 0.75
 BLOCK = 32  # documents that share one bound per word
@@ -162,7 +162,7 @@ def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for _, data, offsets in text_slices(batch.column(1)):
             words, bounds = hashed_words(data, offsets)
-            found += [np.unique(words[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            found += [distinct(words[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["query_id", "words"])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notaflow.llm.folds import in_fold, training_labels
-from notaflow.llm.words import hash_spans, text_slices, word_spans
+from notaflow.llm.words import distinct, hash_spans, text_slices, word_spans
 
 WINDOW, STEP = 40, 32  # words in a window, and between the starts of two windows
 UNITS = 8  # of each direction
@@ -179,10 +179,9 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int = 7) ->
     sizes = np.concatenate([np.diff(o) for _, _, o in text_slices(texts)])
     rows, which, bounds = word_inputs(data, np.concatenate([[0], np.cumsum(sizes)]))
     first, length, row = windows(bounds)
-    pairs = np.unique(np.repeat(np.arange(len(labels)), np.diff(bounds)) * len(rows) + which)
+    pairs = distinct(np.repeat(np.arange(len(labels)), np.diff(bounds)) * len(rows) + which)
     text, word = np.divmod(pairs, len(rows))
-    held = np.sort((text[:, None] * HASHED + rows[word]).ravel())
-    held = held[np.diff(held, prepend=-1) > 0] % HASHED
+    held = distinct((text[:, None] * HASHED + rows[word]).ravel()) % HASHED
     net = Network(np.flatnonzero(np.bincount(held, minlength=HASHED) >= SEEN), seed)
     rows = net.rows[rows]
     mean = {k: np.zeros_like(v) for k, v in net.w.items()}

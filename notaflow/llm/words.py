@@ -33,6 +33,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting: much faster here than the hash table of np.unique."""
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    first[1:] = values[1:] != values[:-1]
+    return values[first]
+
+
 _LETTER = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 
 
@@ -103,6 +111,6 @@ def shingle_sets(words: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[
         part = padded[at + k] * np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64))
         value += part if k == 0 else np.where(left > k, part, np.uint64(0))
     value = mix(value)
-    parts = [np.unique(value[first[i] : first[i + 1]]) for i in range(len(n))]
+    parts = [distinct(value[first[i] : first[i + 1]]) for i in range(len(n))]
     sizes = np.array([len(p) for p in parts], dtype=np.int64)
     return (np.concatenate(parts) if parts else value), np.concatenate([[0], np.cumsum(sizes)])
