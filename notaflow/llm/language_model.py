@@ -1,35 +1,36 @@
-"""Language-model scores from a weighted backoff automaton of word sequences.
-
-States are contexts: the empty one, frequent words, and frequent pairs of them. An arc reads a
-word, adds its log-probability and moves to the longest context that the model knows. A context
-without an arc for a word follows its failure arc, which adds the backoff weight and leads to the
-context without its first word. The empty context has an arc for every word of the corpus.
-
-Counts cover all training texts. Words that make up at least one in CONTEXT_SHARE of all tokens
-can take part in contexts, so contexts and arcs have a fixed largest number and are sent to every
-task; the counts of all other words, which grow with the corpus, are sent only to the blocks of
-texts that hold them.
+"""Language-model scores from weighted backoff automata of word sequences.
+
+States are contexts: the empty one, words, and pairs of them. An arc reads a word, adds its
+log-probability and moves to the longest context that the model knows. A context without an arc
+for a word follows its failure arc, which adds the backoff weight and leads to the context without
+its first word. The empty context has an arc for every word of the corpus.
+
+Counts cover all training texts, and every word, pair and triple that occurs LEAST times is in the
+model, so the model grows with the corpus. It is nowhere held whole: each block of texts asks for
+the totals of its own words, then of pairs of known words, then of triples of known pairs, and for
+the backoff weights of its contexts. The answers make up the part of the automaton that its texts
+can pass through.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notaflow.llm import vocabulary
-from notaflow.llm.files import new_folder
+from notaflow.llm.files import Inputs, Output, new_folder
 from notaflow.llm.folds import in_fold
-from notaflow.llm.words import hashed_words, text_slices
+from notaflow.llm.words import hashed_words, mix, text_slices
 
-CONTEXT_SHARE = 1 << 12  # so at most this many words take part in contexts
-ARC_SHARE = 1 << 18  # and at most this many pairs, and triples, have arcs of their own
+LEAST = 2  # occurrences from which a word, pair or triple is known, whatever the size of the corpus
 DISCOUNT = 0.5
 END = np.uint64(0x5EED0FE4D)  # the value of the end token
+QUESTIONS = 4  # words; pairs; triples and the weights of words; the weights of pairs
+BLOCKS_PER_TASK = 32  # at most, about
 
 
 def _stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,146 +43,205 @@ def _stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, bounds + np.arange(rows + 1)
 
 
-def text_blocks(documents: DataFrame, train: F.Column) -> DataFrame:
-    """Blocks of texts: keys, bounds, tokens as indexes into sorted distinct words, and counts."""
-    kind = documents.schema["doc_id"].dataType.simpleString()
+def text_blocks(documents: DataFrame, train: F.Column, folder: str) -> DataFrame:
+    """Blocks of texts as words, written to files: where each one lies, and its numbers of tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = 0
+        out = None
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
                 stream, bounds = _stream(data, offsets)
                 rows = batch.slice(first, len(offsets) - 1)
-                learn = np.repeat(np.asarray(rows.column(2).to_pylist(), dtype=bool), np.diff(bounds))
                 words, which = np.unique(stream, return_inverse=True)
-                counts = np.bincount(which[learn], minlength=len(words)).astype(np.uint32)
-                yield pa.RecordBatch.from_pydict(
+                learn = np.repeat(np.asarray(rows.column(2).to_pylist(), dtype=bool), np.diff(bounds))
+                held = pa.RecordBatch.from_pydict(
                     {
-                        "block": [f"{TaskContext.get().partitionId()}-{number}"],
                         "keys": pa.array([rows.column(0).to_pylist()], pa.list_(rows.schema.field(0).type)),
-                        "train": pa.array([rows.column(2).to_pylist()], pa.list_(pa.bool_())),
-                        "bounds": pa.array([bounds.tolist()], pa.list_(pa.int64())),
-                        "tokens": pa.array([which.astype(np.uint32).tobytes()], pa.binary()),
-                        "words": pa.array([words.tobytes()], pa.binary()),
-                        "counts": pa.array([counts.tobytes()], pa.binary()),
-                        "n_words": [len(words)],
-                        "n_train": [int(learn.sum())],
+                        "bounds": [bounds.astype(np.int64).tobytes()],
+                        "learn": [np.packbits(learn).tobytes()],
+                        "tokens": pa.array([which.astype(np.uint32).tobytes()], pa.large_binary()),
+                        "words": pa.array([words.tobytes()], pa.large_binary()),
                     }
                 )
-                number += 1
-
-    schema = f"block string, keys array<{kind}>, train array<boolean>, bounds array<long>, tokens binary, words binary, counts binary, n_words long, n_train long"
-    return documents.select("doc_id", F.col("text").cast("string"), train).mapInArrow(run, schema)
-
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream_out:
+                    stream_out.write_batch(held)
+                packed = sink.getvalue()
+                out = out or Output(folder, ".blocks")
+                block = f"{out.write(packed)} {packed.size} {out.path}"
+                yield pa.RecordBatch.from_pydict({"block": [block], "n_tokens": [len(which)], "n_train": [int(learn.sum())]})
+        if out:
+            out.stream.close()
+
+    return documents.select("doc_id", F.col("text").cast("string"), train).mapInArrow(run, "block string, n_tokens long, n_train long")
+
+
+class Block:
+    """The texts of a block: keys, row bounds, training tokens, and tokens as indexes into words."""
+
+    def __init__(self, files: Inputs, block: str) -> None:
+        offset, length, path = block.split(" ", 2)
+        held = pa.ipc.open_stream(files.read(path, int(offset), int(length))).read_next_batch()
+        self.keys = held["keys"].flatten()
+        self.bounds, bits, tokens, self.words = (np.frombuffer(held[c][0].as_buffer(), t) for c, t in (("bounds", np.int64), ("learn", np.uint8), ("tokens", np.uint32), ("words", np.uint64)))
+        self.tokens = tokens.astype(np.int64)
+        self.learn = np.unpackbits(bits, count=len(tokens)).astype(bool)
+        self.start = np.zeros(len(tokens), dtype=bool)
+        self.start[self.bounds[:-1]] = True
+
+
+class Level:
+    """The distinct sequences of one length in a block, and which of them ends at each token."""
+
+    def __init__(self, values: np.ndarray, ends: np.ndarray, which: np.ndarray, learn: np.ndarray) -> None:
+        self.values, self.ends = values, ends
+        self.at = np.full(len(learn), -1)
+        self.at[ends] = which
+        self.counts = np.bincount(which[learn[ends]], minlength=len(values))
+        self.sample = np.zeros(len(values), dtype=np.int64)  # a token at which each one ends
+        self.sample[which] = ends
+
+    def answer(self, totals: np.ndarray) -> None:
+        """Take the totals over the corpus, with a last bit that is set in one block only."""
+        self.totals, self.counted_here = (totals >> np.uint64(1)).astype(np.int64), (totals & np.uint64(1)).astype(np.int64)
+        self.known = self.totals >= LEAST
+
+    def longer(self, block: Block) -> Level:
+        """Sequences of one more word whose two parts are both known: others cannot occur LEAST times."""
+        fit = np.zeros(len(self.at), dtype=bool)
+        fit[self.ends] = self.known[self.at[self.ends]]
+        ends = np.flatnonzero(fit[1:] & fit[:-1] & ~block.start[1:]) + 1
+        values = mix(self.values[self.at[ends - 1]] * np.uint64(0xD6E8FEB86659FD93) + self.values[self.at[ends]])
+        return Level(*_distinct(values, ends), block.learn)
+
+    def taken(self, shorter: Level) -> np.ndarray:
+        """This block's share of what the known sequences take from each context, in DISCOUNTs.
+
+        An arc takes its count less DISCOUNT. Each block adds the occurrences in its own texts, and
+        one block of all subtracts the discount.
+        """
+        context = shorter.at[self.sample[self.known] - 1]
+        share = self.counts[self.known] / DISCOUNT - self.counted_here[self.known]
+        return np.bincount(context, share, minlength=len(shorter.values)).astype(np.int64)
 
-def _local(context_words: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """1 + the index of each word among the context words, 0 for others."""
-    if not len(context_words):
-        return np.zeros(len(words), dtype=np.int64)
-    at = np.minimum(np.searchsorted(context_words, words), len(context_words) - 1)
-    return np.where(context_words[at] == words, at + 1, 0)
 
+def _distinct(values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found, which = np.unique(values, return_inverse=True)
+    return found, ends, which
 
-def sequences(blocks: DataFrame, context_words: np.ndarray, order: int) -> DataFrame:
-    """Distinct sequences of ``order`` context words in the training texts of each block."""
-    base = np.uint64(len(context_words) + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, train, bounds, tokens, words in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = _local(context_words, np.frombuffer(words, np.uint64))[np.frombuffer(tokens, np.uint32)].astype(np.uint64)
-                row = np.repeat(np.arange(len(train)), np.diff(bounds))
-                n = max(0, len(ids) - order + 1)
-                good = np.asarray(train, dtype=bool)[row[:n]] & (row[:n] == row[order - 1 :][:n])
-                value = np.zeros(n, dtype=np.uint64)
-                for k in range(order):
-                    value = value * base + ids[k : k + n]
-                    good &= ids[k : k + n] > 0
-                # Sequence numbers are spread over the 64 bits so that buckets fill evenly.
-                found, counts = np.unique(value[good] * np.uint64(0x9E3779B97F4A7C15), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"block": [block], "words": [found.tobytes()], "counts": [counts.astype(np.uint32).tobytes()], "n_words": [len(found)]})
-
-    return blocks.select("block", "train", "bounds", "tokens", "words").mapInArrow(run, "block string, words binary, counts binary, n_words long")
+def questions(block: Block, tokens: int, distinct: int) -> Generator[tuple[np.ndarray, np.ndarray], np.ndarray, tuple]:
+    """Asks for the totals of values, given with the block's own counts; returns what scores it."""
+    one = Level(block.words, np.arange(len(block.tokens)), block.tokens, block.learn)
+    one.answer((yield one.values, one.counts))
+    two = one.longer(block)
+    two.answer((yield two.values, two.counts))
+    three = two.longer(block)
+    # Contexts are asked for under values of their own beside the triples.
+    values = np.concatenate([three.values, mix(one.values[one.known] + np.uint64(1))])
+    order = np.argsort(values)
+    totals = np.empty(len(values), dtype=np.uint64)
+    totals[order] = yield values[order], np.concatenate([three.counts, two.taken(one)[one.known]])[order]
+    three.answer(totals[: len(three.values)])
+    taken = [totals[len(three.values) :] >> np.uint64(1)]
+    taken.append((yield two.values[two.known], three.taken(two)[two.known]) >> np.uint64(1))
+
+    # Known words are numbered from 1, known pairs in the order of their two words.
+    number = np.where(one.known, np.cumsum(one.known), 0)
+    base = int(one.known.sum()) + 1
+    pair = number[block.tokens[two.sample[two.known] - 1]] * base + number[block.tokens[two.sample[two.known]]]
+    order = np.argsort(pair)
+    place = np.zeros(len(two.values), dtype=np.int64)
+    place[np.flatnonzero(two.known)[order]] = np.arange(len(pair))
+    last = three.sample[three.known]
+    triple = place[two.at[last - 1]] * base + number[block.tokens[last]]
+    counts = np.concatenate([one.totals[one.known], two.totals[two.known][order]])
+    left = 1 - DISCOUNT * np.concatenate([taken[0], taken[1][order]]) / counts
+    automaton = Automaton(one.values[one.known], one.totals[one.known], (pair[order], two.totals[two.known][order]), (triple, three.totals[three.known]), tokens, distinct, left)
+    single = np.log10((one.totals + 1) / (tokens + distinct + 1))
+    return automaton, number[block.tokens], single[block.tokens], (one.totals > 0)[block.tokens]
+
+
+def _after(asking: Generator, answered: int, answers: list[dict]) -> tuple:
+    """What a block asks, or in the end returns, after so many answers: rows (question, bucket, totals)."""
+    out = next(asking)
+    try:
+        for question in range(answered):
+            totals = b"".join(a["totals"] for a in answers if a["question"] == question)
+            out = asking.send(np.frombuffer(totals, np.uint64))
+    except StopIteration as end:
+        return end.value
+    return out
 
 
 class Automaton:
     """States, arcs, failure arcs and weights; state 0 is the empty context."""
 
-    def __init__(self, context_words: np.ndarray, word_counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], triples: tuple[np.ndarray, np.ndarray], tokens: int, distinct: int) -> None:
-        self.words, self.tokens, self.distinct = context_words, tokens, distinct
+    def __init__(self, context_words: np.ndarray, word_counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], triples: tuple[np.ndarray, np.ndarray], tokens: int, distinct: int, left: np.ndarray | None = None) -> None:
+        """Words count from 1. Pairs are sorted values of first word * base + second word, triples
+        of index of the pair * base + third word, where base is the number of words and 1.
+
+        ``left`` is the share that the arcs of each word and pair leave to the shorter context.
+        Without it, the given arcs are taken for all there are.
+        """
         base = self.base = len(context_words) + 1
         single = np.concatenate([[1.0], (word_counts + 1) / (tokens + distinct + 1)])
-        # Pairs are numbered in order; the context of pair i is state base + i.
+        # The context of pair i is state base + i.
         pair, pair_count = pairs
         triple, triple_count = triples
         first, second = pair // base, pair % base
-        self.failure = np.concatenate([np.zeros(base, np.int64), second]) if len(pair) else np.zeros(base, np.int64)
-        context_count = np.concatenate([[1], word_counts, pair_count]).astype(float)
-        left = np.ones(len(context_count))
-        seen = (pair_count - DISCOUNT) / context_count[first]
-        np.subtract.at(left, first, seen)
-        pair_probability = seen + left[first] * single[second]
-        at = np.searchsorted(pair, triple // base)
-        known = np.isin(triple // base, pair) & np.isin(triple % (base * base), pair)
-        triple, triple_count, at = triple[known], triple_count[known], at[known]
-        shorter = np.searchsorted(pair, triple % (base * base))
-        seen = (triple_count - DISCOUNT) / pair_count[at] if len(triple) else np.zeros(0)
-        np.subtract.at(left, base + at, seen)
-        triple_probability = seen + left[base + at] * pair_probability[shorter] if len(triple) else seen
-        keys = np.concatenate([first * base + second, (base + at) * base + triple % base])
+        at, third = triple // base, triple % base
+        self.failure = np.concatenate([np.zeros(base, np.int64), second])
+        pair_seen = (pair_count - DISCOUNT) / word_counts[first - 1]
+        triple_seen = (triple_count - DISCOUNT) / pair_count[at]
+        if left is None:
+            left = np.ones(len(word_counts) + len(pair))
+            np.subtract.at(left, first - 1, pair_seen)
+            np.subtract.at(left, base - 1 + at, triple_seen)
+        left = np.concatenate([[1.0], left])
+        pair_probability = pair_seen + left[first] * single[second]
+        shorter = np.searchsorted(pair, second[at] * base + third)
+        triple_probability = triple_seen + left[base + at] * pair_probability[shorter]
+        keys = np.concatenate([pair, (base + at) * base + third])
         order = np.argsort(keys)
         self.arcs = keys[order]
         self.weight = np.log10(np.concatenate([pair_probability, triple_probability]))[order]
         self.target = np.concatenate([base + np.arange(len(pair)), base + shorter])[order].astype(np.int64)
         self.backoff = np.log10(np.maximum(left, 1e-12))
 
+    def find(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which states other than the empty one have an arc for the word, and its index."""
+        if not len(self.arcs):
+            return np.zeros(len(state), dtype=bool), np.zeros(len(state), dtype=np.int64)
+        key = state * self.base + word
+        arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
+        return (self.arcs[arc] == key) & (state > 0) & (word > 0), arc
+
     def score(self, ids: np.ndarray, single: np.ndarray, row_start: np.ndarray) -> np.ndarray:
-        """Log-probability of each token on one pass from left to right.
+        """Log-probability of each token.
 
-        A word outside the contexts leads to the empty context, so the pass starts anew behind it:
-        all such stretches advance together, one word at a time.
+        Contexts hold two words at most, so the state behind a token follows from it and the one
+        before, and all tokens are read at once.
         """
-        fresh = row_start.copy()
-        fresh[1:] |= ids[:-1] == 0
-        starts = np.flatnonzero(fresh)
-        ends = np.append(starts[1:], len(ids))
+        before = np.where(row_start, 0, np.roll(ids, 1))
+        hit, arc = self.find(before, ids)
+        behind = ids.copy()
+        behind[hit] = self.target[arc[hit]]
+        state = np.where(row_start, 0, np.roll(behind, 1))
         out = np.zeros(len(ids))
-        at, state = starts, np.zeros(len(starts), dtype=np.int64)
-        while len(at):
-            word = ids[at]
-            here, weight = state.copy(), np.zeros(len(at))
-            arrived = np.zeros(len(at), dtype=np.int64)
-            todo = np.flatnonzero(here > 0)
-            done = here == 0
-            while len(todo):
-                key = here[todo] * self.base + word[todo]
-                arc = np.minimum(np.searchsorted(self.arcs, key), max(len(self.arcs) - 1, 0))
-                hit = (self.arcs[arc] == key) & (word[todo] > 0) if len(self.arcs) else np.zeros(len(todo), dtype=bool)
-                weight[todo[hit]] += self.weight[arc[hit]]
-                arrived[todo[hit]] = self.target[arc[hit]]
-                todo = todo[~hit]
-                weight[todo] += self.backoff[here[todo]]
-                here[todo] = self.failure[here[todo]]
-                done[todo[here[todo] == 0]] = True
-                todo = todo[here[todo] > 0]
-            weight[done] += single[at[done]]
-            arrived[done] = word[done]
-            out[at] = weight
-            on = at + 1 < ends
-            at, ends, state = at[on] + 1, ends[on], arrived[on]
+        todo = np.arange(len(ids))
+        while len(todo):
+            hit, arc = self.find(state[todo], ids[todo])
+            out[todo[hit]] += self.weight[arc[hit]]
+            todo = todo[~hit]
+            empty = state[todo] == 0
+            out[todo[empty]] += single[todo[empty]]
+            todo = todo[~empty]
+            out[todo] += self.backoff[state[todo]]
+            state[todo] = self.failure[state[todo]]
         return out
 
 
-def _listed(rows: DataFrame, base: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Values and totals of a bounded list, sorted by value; sequence numbers are spread back."""
-    table = rows.toArrow()
-    values = np.asarray(table["value"].combine_chunks(), dtype=np.int64).view(np.uint64)
-    if base is not None:
-        values = (values * np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))).astype(np.int64)
-    order = np.argsort(values)
-    return values[order], np.asarray(table["total"].combine_chunks(), dtype=np.int64)[order]
-
-
 def language_model_scores(documents: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
     """Log10-probability of every whole text under the automaton and under single words.
 
@@ -196,41 +256,47 @@ def language_model_scores(documents: DataFrame, folds: int = 7, fold: int = 2) -
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    blocks = kept(text_blocks(documents, ~in_fold("doc_id", folds, fold)), "blocks")
-    size = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_train"), F.lit(0))).first()
-    summed = kept(vocabulary.totals(blocks, "words", "counts", size[0]), "words")
-    distinct = summed.where("block is null").agg(F.coalesce(F.sum(F.octet_length("values")), F.lit(0))).first()[0] // 8
-    n = size[1]
-    context_words, word_counts = _listed(vocabulary.frequent(summed, max(2, -(-n // CONTEXT_SHARE))))
-    found = []
-    for order in (2, 3):
-        listed = sequences(blocks, context_words, order).transform(lambda df, o=order: kept(df, f"sequences{o}"))
-        entries = listed.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-        found.append(_listed(vocabulary.frequent(vocabulary.totals(listed, "words", "counts", entries), max(2, -(-n // ARC_SHARE))), 1))
-    model = spark.sparkContext.broadcast(Automaton(context_words, word_counts, *found, n, distinct))
+    blocks = kept(text_blocks(documents, ~in_fold("doc_id", folds, fold), f"{folder}/texts"), "blocks")
+    n_blocks, size, n = blocks.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_train"), F.lit(0))).first()
+    tasks = max(1, min(n_blocks, 4 * spark.sparkContext.defaultParallelism), n_blocks // BLOCKS_PER_TASK)
+    # Each block has a row of its own besides the answers, so that none is lost for want of them.
+    answers = blocks.select("block", F.lit(-1).alias("question"), F.lit(0).cast("long").alias("bucket"), F.lit(b"").alias("totals"))
+    distinct = 0
+
+    def answered() -> DataFrame:
+        rows = F.array_sort(F.collect_list(F.struct("question", "bucket", "totals")))
+        return answers.repartition(tasks, "block").groupBy("block").agg(rows.alias("answers"))
+
+    def ask(question: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = Inputs()
+            for batch in batches:
+                for block, known in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    values, counts = _after(questions(Block(files, block), n, 0), question, known.as_py())
+                    yield pa.RecordBatch.from_pydict({"block": [block], "words": [values.tobytes()], "counts": [counts.astype(np.uint32).tobytes()]})
+
+        return run
+
+    for question in range(QUESTIONS):
+        asked = answered().mapInArrow(ask(question), "block string, words binary, counts binary")
+        summed = vocabulary.totals(asked, "words", "counts", size, mark_one=True)
+        if question:
+            summed = summed.where("block is not null")
+        summed = kept(summed, f"answers{question}")
+        if not question:
+            distinct = summed.where("block is null").agg(F.coalesce(F.sum(F.octet_length("values")), F.lit(0))).first()[0] // 8
+        answers = answers.unionByName(summed.where("block is not null").select("block", F.lit(question).alias("question"), "bucket", "totals"))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.value
+        files = Inputs()
         for batch in batches:
-            for keys, bounds, tokens, words, totals in zip(*(c.to_pylist() for c in batch.columns)):
-                which = np.frombuffer(tokens, np.uint32)
-                counts = np.frombuffer(totals, np.uint64).astype(float)
-                single = np.log10((counts + 1) / (n + distinct + 1))[which]
-                start = np.zeros(len(which), dtype=bool)
-                start[bounds[:-1]] = True
-                ids = _local(automaton.words, np.frombuffer(words, np.uint64))[which]
-                both = (np.add.reduceat(x, bounds[:-1]) for x in (single, automaton.score(ids, single, start)))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys, batch.column(0).type.value_type),
-                        pa.array(np.diff(bounds)),
-                        pa.array(np.add.reduceat((counts > 0)[which].astype(np.int64), bounds[:-1])),
-                        *(pa.array(x) for x in both),
-                    ],
-                    names=["doc_id", "n_tokens", "n_known", "base_score", "score"],
-                )
-
-    ready = blocks.select("block", "keys", "bounds", "tokens", "words").join(vocabulary.per_block(summed), "block").drop("block")
-    scored = ready.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+            for name, known in zip(batch.column(0).to_pylist(), batch.column(1)):
+                block = Block(files, name)
+                automaton, ids, single, seen = _after(questions(block, n, distinct), QUESTIONS, known.as_py())
+                first = block.bounds[:-1]
+                sums = (np.add.reduceat(x, first) for x in (seen.astype(np.int64), single, automaton.score(ids, single, block.start)))
+                yield pa.RecordBatch.from_arrays([block.keys, pa.array(np.diff(block.bounds)), *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = answered().mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", in_fold("doc_id", folds, fold).alias("held_out"), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

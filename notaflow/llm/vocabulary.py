@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 BUCKET_VALUES = 1 << 20  # distinct values of blocks that one bucket gathers, about
 
 
-def totals(blocks: DataFrame, values: str, counts: str, entries: int) -> DataFrame:
+def totals(blocks: DataFrame, values: str, counts: str, entries: int, mark_one: bool = False) -> DataFrame:
     """Sum counts per value over all blocks.
 
     ``values`` holds sorted 64-bit values and ``counts`` 32-bit counts, both as bytes; ``entries``
     is about how many there are in all. Returns one row per block and bucket (block, bucket,
     totals: 64-bit sums in the order of the block's values), and with a null block one row per
     bucket that lists its distinct values with a sum above zero (``values``, ``totals``).
+
+    With ``mark_one`` a block's totals are doubled, and one is added in a single one of the blocks
+    that counted the value, so that blocks can add up something per distinct value.
     """
     buckets = max(1, -(-entries // BUCKET_VALUES))
 
@@ -45,12 +48,18 @@ def totals(blocks: DataFrame, values: str, counts: str, entries: int) -> DataFra
                 )
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")  # a repeated task then marks the same block
         parts = [np.frombuffer(v, np.uint64) for v in table["v"].to_pylist()]
         counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["c"].to_pylist()])
         distinct, which = np.unique(np.concatenate(parts), return_inverse=True)
         total = np.bincount(which, counts, minlength=len(distinct)).astype(np.uint64)
         stops = np.cumsum([len(p) for p in parts])[:-1]
-        answers = [total[w].tobytes() for w in np.split(which, stops)]
+        answer = total[which]
+        if mark_one:
+            counted = np.flatnonzero(counts)
+            answer <<= np.uint64(1)
+            answer[counted[np.unique(which[counted], return_index=True)[1]]] += np.uint64(1)
+        answers = [a.tobytes() for a in np.split(answer, stops)]
         known = total > 0
         return pa.table(
             {
@@ -65,18 +74,6 @@ def totals(blocks: DataFrame, values: str, counts: str, entries: int) -> DataFra
     return dealt.groupBy("bucket").applyInArrow(add, "block string, bucket long, values binary, totals binary")
 
 
-def frequent(summed: DataFrame, least: int) -> DataFrame:
-    """The values whose total is at least ``least``, as rows (value, total)."""
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for v, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                v, t = np.frombuffer(v, np.int64), np.frombuffer(t, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(v[t >= least]), pa.array(t[t >= least])], names=["value", "total"])
-
-    return summed.where("block is null").select("values", "totals").mapInArrow(pick, "value long, total long")
-
-
 def per_block(summed: DataFrame) -> DataFrame:
     """(block, totals): the answers of all buckets to a block, in the order of its values."""
     parts = F.array_sort(F.collect_list(F.struct("bucket", "totals")))
