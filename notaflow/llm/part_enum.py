@@ -7,11 +7,10 @@ with ``n > d // 2`` some range has at most one, and then two of its three parts
 sets. A signature is the content of two parts of one range; each range gives the three choices.
 
 With ``n`` larger than ``d // 2`` by a margin, similar sets even agree in this way in at least as
-many ranges as the margin. So signatures that say little can be left out: those of ranges in which
-some choice holds under ``LIGHT`` elements, and later those that many sets share. As long as a set
-loses fewer ranges than the margin, a similar set still shares the difference with it, which also
-tells how many common signatures a candidate pair must have. A set that would lose more keeps
-them all.
+many ranges as the margin. So signatures that many sets share can be left out: as long as a set
+loses fewer than the margin, a similar set still shares the difference with it, which also tells
+how many signatures a candidate pair must have in common. This holds for both sets of a pair only
+because each set has the signatures of all its ranges, also of those that hold few elements.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ import numpy as np
 
 from notaflow.llm.words import mix
 
-LIGHT = 2
 PARTS = 3
 
 
@@ -42,8 +40,8 @@ def ranges_of_band(percent: int, end: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def signatures(values: np.ndarray, bounds: np.ndarray, percent: int = 80) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of sorted distinct hash sets laid end to end.
 
-    Returns the signatures, the index of each one's set, and per set the margin that is left for
-    even and for odd bands. The last bit of a signature tells whether its band is even or odd.
+    Returns the signatures, the index of each one's set, and per set the margin for even and for
+    odd bands. The last bit of a signature tells whether its band is even or odd.
     """
     sizes = np.diff(bounds)
     full = np.flatnonzero(sizes)
@@ -70,19 +68,13 @@ def signatures(values: np.ndarray, bounds: np.ndarray, percent: int = 80) -> tup
         where = element if len(element) else np.zeros(1, dtype=np.int64)
         run = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(content[where + 1] - content[where], dtype=np.uint64)])
         part = (run[order[1:]] - run[order[:-1]]).reshape(-1, PARTS)
-        held = count.reshape(-1, PARTS)
         choice = part.sum(axis=1, dtype=np.uint64)[:, None] - part
-        kept = held.sum(axis=1)[:, None] - held
         row = np.repeat(np.arange(len(rows)), n)
         index = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        light = kept.min(axis=1) < LIGHT
-        lost = np.bincount(row[light], minlength=len(rows))
-        needs_light = lost >= margin
-        spare[rows, bands & 1] = np.where(needs_light, margin, margin - lost)
+        spare[rows, bands & 1] = margin
         label = (bands[row].astype(np.uint64) << np.uint64(40)) + index.astype(np.uint64) * np.uint64(PARTS)
         label = label[:, None] + np.arange(PARTS, dtype=np.uint64)
-        emit = ~light | needs_light[row]
-        value = mix(choice[emit] + mix(label[emit] + np.uint64(1)))
-        value = value >> np.uint64(1) << np.uint64(1) | (bands[row[emit]] & 1).astype(np.uint64)[:, None]
-        found.append((value.ravel(), np.repeat(rows[row[emit]], PARTS)))
+        value = mix(choice + mix(label + np.uint64(1)))
+        value = value >> np.uint64(1) << np.uint64(1) | (bands[row] & 1).astype(np.uint64)[:, None]
+        found.append((value.ravel(), np.repeat(rows[row], PARTS)))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]), spare
