@@ -1,7 +1,7 @@
 """Benchmark decontamination by latent semantic retrieval and word alignment.
 
 Passages of about thirty words are TF-IDF vectors over hashed words. A randomised singular value
-decomposition, fitted by distributed products over a bounded sample of documents, maps words to a
+decomposition, fitted by distributed products over the passages of all documents, maps words to a
 few latent dimensions. Every passage of every document is compared there with the benchmark's
 passages; near ones are confirmed on the words themselves: by the longest common subsequence of
 the item and the stretch of text, and for looser paraphrases by the item's last sentence (its
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ from notaflow.session import shared_dir
 HALF = 16  # words; a passage is two neighbouring halves
 FEATURES = 1 << 13  # hashed words
 LATENT = 64
-SAMPLE_DOCUMENTS = 4_000  # the decomposition is fitted on the passages of at most this many
+STRIPES = 16  # parts of a matrix that are summed apart from each other
+BRANCHES = 32  # groups of tasks whose matrices are summed first
 ITEMS_AT_ONCE = 2_000  # benchmark items held by a task; more are compared in further passes
 NEAR = 0.5  # cosine from which a passage is a candidate
 COPIED = 0.6  # common subsequence, as a share of the item's words, that shows a copy
@@ -54,14 +56,14 @@ def passage_vectors(table: np.ndarray, words: np.ndarray, bounds: np.ndarray) ->
 
 def latent_words(documents: DataFrame, seed: int = 11) -> np.ndarray:
     """Latent vector of each hashed word, weighted by its inverse passage frequency."""
-    ids = documents.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(ids), "doc_id").select("text").coalesce(8).checkpoint()
+    # Each task returns a matrix, so there are a few tasks per core, whatever the number of files.
+    texts = documents.select(F.col("text").cast("string")).coalesce(2 * documents.sparkSession.sparkContext.defaultParallelism)
 
     def summed(weights: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
         """Over all passages: how many hold a word, or their products with themselves and a basis."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((FEATURES, 1 if basis is None else basis.shape[1]), np.float64)
+            total = np.zeros((1 if basis is None else basis.shape[1], FEATURES))
             for batch in batches:
                 for _, data, offsets in text_slices(batch.column(0)):
                     words, bounds = hashed_words(data, offsets)
@@ -70,18 +72,27 @@ def latent_words(documents: DataFrame, seed: int = 11) -> np.ndarray:
                     cells, counts = np.unique(passage * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64), return_counts=True)
                     passage, feature = np.divmod(cells, FEATURES)
                     if basis is None:
-                        total[:, 0] += np.bincount(feature, minlength=FEATURES)
+                        total[0] += np.bincount(feature, minlength=FEATURES)
                     elif len(cells):
                         value = counts * weights[feature]
                         value = value / np.sqrt(np.bincount(passage, value**2))[passage]
-                        product = np.add.reduceat(value[:, None] * basis[feature], np.flatnonzero(np.diff(passage, prepend=-1)), axis=0)
-                        order = np.argsort(feature, kind="stable")
-                        at = np.flatnonzero(np.diff(feature[order], prepend=-1))
-                        total[feature[order][at]] += np.add.reduceat(value[order, None] * product[passage[order]], at, axis=0)
-            yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
-
-        parts = sample.mapInArrow(run, "total binary").collect()  # at most eight matrices of fixed size
-        return sum((np.frombuffer(p.total).reshape(FEATURES, -1) for p in parts), np.zeros((FEATURES, 1)))
+                        for sums, direction in zip(total, np.ascontiguousarray(basis.T)):
+                            product = np.bincount(passage, value * direction[feature])
+                            sums += np.bincount(feature, value * product[passage], minlength=FEATURES)
+            task = TaskContext.get().partitionId()
+            parts = [p.tobytes() for p in np.split(total.ravel(), STRIPES)]
+            yield pa.RecordBatch.from_pydict({"stripe": list(range(STRIPES)), "task": [task] * STRIPES, "total": pa.array(parts, pa.binary())})
+
+        def add(table: pa.Table) -> pa.Table:
+            table = table.sort_by("task")  # sums then do not depend on the order of arrival
+            total = sum(np.frombuffer(t) for t in table["total"].to_pylist())
+            return pa.table({"stripe": table["stripe"][:1], "task": table["task"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+
+        kind = "stripe long, task long, total binary"
+        branches = texts.mapInArrow(run, kind).groupBy("stripe", F.col("task") % BRANCHES).applyInArrow(lambda _, t: add(t), kind)
+        parts = branches.groupBy("stripe").applyInArrow(lambda _, t: add(t), kind).collect()
+        whole = b"".join(bytes(p.total) for p in sorted(parts, key=lambda p: p.stripe))
+        return np.frombuffer(whole).reshape(-1, FEATURES).T if parts else np.zeros((FEATURES, 1))
 
     held = summed(np.ones(FEATURES), None)[:, 0]
     weights = np.log((held.sum() / HALF + 2) / (held + 1)).clip(0.05)
