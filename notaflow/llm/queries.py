@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notaflow.llm import decontamination, language_model, pieces, quality, search, secrets, token_store, toxicity, warc
+from notaflow.llm import decontamination, divergence, language_model, line_runs, pieces, quality, search, secrets, token_store, toxicity, warc
 from notaflow.llm import near_duplicates as jaccard
 from notaflow.sources.tables import table_path
 
@@ -70,3 +70,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all documents for every document whose id is divisible by 50."""
     documents = _table(spark, folder, "documents")
     return search.search(documents, documents.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"), k=10)
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that ten or more of them share."""
+    return line_runs.line_report(_table(spark, folder, "documents"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms by which each stands out."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))

@@ -61,9 +61,12 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word of a slice, and where each row's words begin and end."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word of a slice, and where each row's words begin and end.
+
+    ``between`` tells for each byte value whether it separates words.
+    """
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     start = inside.copy()
@@ -88,6 +91,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     return mix((run[total[1:]] - run[total[:-1]]) ^ (lengths.astype(np.uint64) * _STEP))
 
 
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts of spans, with A-Z lower-cased."""
+    lengths = ends - starts
+    total = np.concatenate([[0], np.cumsum(lengths)])
+    chars = _LOWER[data[np.arange(total[-1]) - np.repeat(total[:-1] - starts, lengths)]]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(total.astype(np.int64)), pa.py_buffer(chars)).cast(pa.string())
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of a slice and each row's bounds among them."""
     starts, ends, bounds = word_spans(data, offsets)
