@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,34 +25,37 @@ from notaflow.llm.files import new_folder
 from notaflow.llm.words import hash_spans, span_texts, text_slices, word_spans
 
 SCALE = 1_000_000_000
+MEETINGS = ["lang", "term", "group", "n", "of_all", "other", "m", "times"]
+ROWS = 200_000  # counts that are compared at once, about
+PAIRS = 2_000_000  # meetings of two groups that are counted at once, about
 NO_TERM = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])  # bytes between terms
 
 
 def collapsed(documents: DataFrame) -> DataFrame:
-    """(lang, text, sources): each distinct text of a language with its copies per source."""
-    counted = documents.groupBy("lang", "source", "text").agg(F.count("*").alias("copies"))
-    return counted.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
+    """(lang, text, owners): each distinct text of a language with its copies per group."""
+    counted = documents.groupBy("lang", "group", "text").agg(F.count("*").alias("copies"))
+    return counted.groupBy("lang", "text").agg(F.collect_list(F.struct("group", "copies")).alias("owners"))
 
 
-def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sums of their weights."""
+def _summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct keys and the sums of their weights; there is at least one key."""
     order = np.argsort(keys, kind="stable")
-    keys, weights = keys[order], weights[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(weights, first) if len(first) else weights
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], [np.add.reduceat(w[order], first) for w in weights]
 
 
 def weighted_terms(texts: DataFrame) -> DataFrame:
-    """(lang, source, term, n) summed within slices of texts: occurrences, or with a null source
-    the number of documents of the language that hold the term."""
+    """(lang, term, group, n, docs): occurrences and documents, summed within slices of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, lists = batch.column(0).dictionary_encode(), batch.column(2)
-            lang = np.asarray(langs.indices, dtype=np.int64)
             bounds = np.asarray(lists.offsets, dtype=np.int64)
-            names = lists.values.field("source").dictionary_encode()
-            name, copies = np.asarray(names.indices, dtype=np.int64), np.asarray(lists.values.field("copies"), dtype=np.int64)
+            groups, group = np.unique(np.asarray(lists.values.field("group")), return_inverse=True)
+            copies = np.asarray(lists.values.field("copies"))
+            lang = np.zeros(len(groups), dtype=np.int64)  # a group has one language
+            lang[group] = np.repeat(np.asarray(langs.indices), np.diff(bounds))
             for first, data, offsets in text_slices(batch.column(1)):
                 starts, ends, rows = word_spans(data, offsets, NO_TERM)
                 if not len(starts):
@@ -59,32 +63,86 @@ def weighted_terms(texts: DataFrame) -> DataFrame:
                 _, example, term = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
                 terms = span_texts(data, starts[example], ends[example])
                 # Each distinct term of each text, with its occurrences there.
-                held, times = _summed(np.repeat(np.arange(len(rows) - 1), np.diff(rows)) * len(terms) + term, np.ones(len(term), np.int64))
+                held, (times,) = _summed(np.repeat(np.arange(len(rows) - 1), np.diff(rows)) * len(terms) + term, np.ones(len(term), np.int64))
                 text, term = held // len(terms) + first, held % len(terms)
                 owners = np.diff(bounds)[text]
                 at = np.repeat(bounds[text] - np.cumsum(owners) + owners, owners) + np.arange(owners.sum())
-                text, term, times = (np.repeat(x, owners) for x in (text, term, times))
-                group = lang[text] * (len(names.dictionary) + 1)
-                for key, weight in ((group + name[at] + 1, times * copies[at]), (group, copies[at])):
-                    found, n = _summed(key * len(terms) + term, weight)
-                    key, which = found // len(terms), found % len(terms)
-                    source = key % (len(names.dictionary) + 1) - 1
-                    columns = [
-                        langs.dictionary.take(pa.array(key // (len(names.dictionary) + 1))),
-                        names.dictionary.take(pa.array(source, mask=source < 0)),
-                        terms.take(pa.array(which)),
-                        pa.array(n, pa.int64()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "n"])
-
-    return texts.select("lang", "text", "sources").mapInArrow(run, "lang string, source string, term string, n long")
-
-
-def _share(count: Column | str, total: str, terms: str) -> Column:
-    """A group's share of a term; decimals keep the product exact for counts of any size."""
-    count = F.col(count) if isinstance(count, str) else count
+                found, (n, docs) = _summed(group[at] * len(terms) + np.repeat(term, owners), np.repeat(times, owners) * copies[at], copies[at])
+                owner, term = found // len(terms), pa.array(found % len(terms))
+                columns = [langs.dictionary.take(pa.array(lang[owner])), terms.take(term), pa.array(groups[owner]), pa.array(n), pa.array(docs)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "term", "group", "n", "docs"])
+
+    # Texts of one group side by side share more terms in a slice.
+    near = texts.select("lang", "text", "owners").sortWithinPartitions("lang", F.col("owners")[0]["group"])
+    return near.mapInArrow(run, "lang string, term string, group long, n long, docs long")
+
+
+def _meetings(rows: pa.Table, fewest: int) -> Iterator[pa.RecordBatch]:
+    """From all rows of some terms: those of terms in ``fewest`` documents, with the term's total,
+    and how often two groups meet in a term with counts n and m."""
+    term, lang = (rows[c].combine_chunks().dictionary_encode() for c in ("term", "lang"))
+    key = np.asarray(term.indices).astype(np.int64) * len(lang.dictionary) + np.asarray(lang.indices)
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    size = np.diff(np.append(first, len(key)))
+    n, docs, group = (np.asarray(rows[c].combine_chunks()) for c in ("n", "docs", "group"))
+    keep = np.repeat(np.add.reduceat(docs, first) >= fewest, size)
+    total = np.repeat(np.add.reduceat(n, first), size)[keep]
+    last = np.repeat(np.cumsum(keep)[first + size - 1], size)[keep]
+    n, group = n[keep], group[keep]
+    kept = rows.filter(pa.array(keep))
+    if not len(n):
+        return
+    nothing = pa.nulls(len(n), pa.int64())
+    opens = pa.array(np.isin(np.flatnonzero(keep), first).astype(np.int64))  # 1 in one row of each term
+    columns = [kept[c].combine_chunks() for c in ("lang", "term", "group", "n")]
+    yield pa.RecordBatch.from_arrays([*columns, pa.array(total), opens, nothing, nothing], names=MEETINGS)
+
+    _, example, alike = np.unique(np.stack([group, n]), axis=1, return_index=True, return_inverse=True)
+    alike = alike.ravel()
+    later = last - np.arange(len(n)) - 1  # rows of the same term that follow
+    done = np.cumsum(later)
+    at = 0
+    while at < len(n):
+        stop = max(at + 1, int(np.searchsorted(done, done[at] - later[at] + PAIRS, "right")))
+        one = np.repeat(np.arange(at, stop), later[at:stop])
+        other = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(later[at:stop]) - later[at:stop], later[at:stop])
+        at = stop
+        if not len(one):
+            continue
+        found, times = np.unique(alike[one] * len(example) + alike[other], return_counts=True)
+        a, b = example[found // len(example)], example[found % len(example)]
+        empty = pa.nulls(len(a), pa.string())
+        yield pa.RecordBatch.from_arrays([empty, empty, *map(pa.array, (group[a], n[a])), pa.nulls(len(a), pa.int64()), *map(pa.array, (group[b], n[b], times))], names=MEETINGS)
+
+
+def term_meetings(counts: DataFrame, fewest: int) -> DataFrame:
+    """What ``_meetings`` finds over all terms. A term has at most one row per group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            last = pc.and_(pc.equal(rows["term"], rows["term"][-1]), pc.equal(rows["lang"], rows["lang"][-1]))
+            start = pc.index(last, True).as_py()  # this term may go on in the next batch
+            if start >= ROWS:
+                yield from _meetings(rows.slice(0, start), fewest)
+                rows = rows.slice(start)
+            waiting = rows
+        if waiting is not None:
+            yield from _meetings(waiting, fewest)
+
+    dealt = counts.repartition("lang", "term").sortWithinPartitions("term", "lang")
+    return dealt.mapInArrow(run, "lang string, term string, group long, n long, of_all long, other long, m long, times long")
+
+
+def _share(count: Column, total: str) -> Column:
+    """The share of a term with ``count`` of ``total`` occurrences; 1 where no term is kept."""
+    among = F.greatest(F.col(total) + F.col("terms"), F.lit(1))
     scaled = (count + 1).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return F.call_function("div", scaled, (F.col(total) + F.col(terms)).cast("decimal(20,0)")) + 1
+    exact = F.call_function("div", scaled, among.cast("decimal(20,0)"))
+    # 64 bits hold the product up to this count, and are faster.
+    return F.when(count < SCALE, F.call_function("div", (count + 1) * SCALE, among)).otherwise(exact) + 1
 
 
 def _apart(p: str, q: str) -> Column:
@@ -115,40 +173,38 @@ def source_divergence(documents: DataFrame, fewest: int = 3, top: int = 200) ->
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    groups = rows.select("lang", "source").distinct()
-    summed = kept(weighted_terms(collapsed(rows)).groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "terms")
-    frequent = summed.where(F.col("source").isNull() & (F.col("n") >= fewest)).select("lang", "term")
-    counts = kept(summed.where("source is not null").join(frequent, ["lang", "term"], "left_semi"), "counts")
-
-    sizes = frequent.groupBy("lang").agg(F.count("*").alias("terms"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = groups.join(totals, ["lang", "source"], "left").join(sizes, "lang", "left").na.fill(0, ["total", "terms"])
-    groups = kept(groups, "groups")
-    known = groups.where("terms > 0").withColumn("p0", _share(F.lit(0), "total", "terms"))
-    shares = counts.join(known, ["lang", "source"]).select("lang", "source", "term", "n", _share("n", "total", "terms").alias("p"), "p0")
-
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    per_lang = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("terms").alias("terms"))
-    language = whole.join(per_lang, "lang").select("lang", "term", _share("n", "total", "terms").alias("q"))
-    standing = shares.join(language, ["lang", "term"]).where("p > q").select("lang", "source", F.col("term").alias("item"), _apart("p", "q").alias("value"))
-
-    # p belongs to the source, q to the other one (the item); p0 and q0 are shares of a term it lacks.
-    other = known.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"))
-    pairs = known.join(other, "lang").where("source <> item").select("lang", "source", "item", (F.col("terms") * _apart("p0", "q0")).alias("value"))
-    by_share = shares.groupBy("lang", "source", "p", "p0").agg(F.count("*").alias("terms"))
-    own = by_share.join(other, "lang").where("source <> item")
-    own = own.select("lang", "source", "item", (F.col("terms") * (_apart("p", "q0") - _apart("p0", "q0"))).alias("value"))
-    theirs = by_share.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"), "terms")
-    theirs = known.select("lang", "source", "p0").join(theirs, "lang").where("source <> item")
-    theirs = theirs.select("lang", "source", "item", (F.col("terms") * (_apart("p0", "q") - _apart("p0", "q0"))).alias("value"))
-    also = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"))
-    both = shares.join(also, ["lang", "term"]).where("source <> item")
-    both = both.select("lang", "source", "item", (_apart("p", "q") - _apart("p", "q0") - _apart("p0", "q") + _apart("p0", "q0")).alias("value"))
-    empty = groups.where("terms = 0")
-    empty = empty.join(empty.select("lang", F.col("source").alias("item")), "lang").where("source <> item").select("lang", "source", "item", F.lit(0).cast("long").alias("value"))
-    parts = [x.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")) for x in (own, theirs, both)]
-    distance = pairs.unionByName(empty)
-    for part in parts:
-        distance = distance.unionByName(part)
+    rows = rows.withColumn("group", F.xxhash64("lang", "source"))
+    counts = weighted_terms(collapsed(rows)).groupBy("lang", "term", "group").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    found = kept(term_meetings(counts, fewest), "terms")
+    terms, met = found.where("times is null"), found.where("times is not null").select("group", "n", "other", "m", "times")
+
+    totals = terms.groupBy("group").agg(F.sum("n").alias("total"))
+    sizes = terms.groupBy("lang").agg(F.sum("n").alias("of_lang"), F.sum("other").alias("terms"))
+    groups = rows.select("lang", "source", "group").distinct().join(totals, "group", "left").join(sizes, "lang", "left")
+    groups = kept(groups.na.fill(0, ["total", "of_lang", "terms"]), "groups")
+
+    shares = terms.select("term", "group", "n", "of_all").join(groups, "group")
+    shares = shares.select("lang", "source", F.col("term").alias("item"), _share(F.col("n"), "total").alias("p"), _share(F.col("of_all"), "of_lang").alias("q"))
+    standing = shares.where("p > q").select("lang", "source", "item", _apart("p", "q").alias("value"))
+
+    # p belongs to a group and q to the other one (the item); p0 and q0 are shares of a term it lacks.
+    p0 = _share(F.lit(0).cast("long"), "total")
+    mine = groups.select("lang", "source", "group", "terms", "total", p0.alias("p0"))
+    other = groups.select("lang", F.col("source").alias("item"), F.col("group").alias("other"), F.col("total").alias("others"), p0.alias("q0"))
+    pairs = mine.join(other, "lang").where("source <> item")
+    lacking = _apart("p0", "q0")
+    neither = pairs.select("lang", "source", "item", F.when(F.col("terms") > 0, F.col("terms") * lacking).otherwise(0).alias("value"))
+    times = terms.groupBy("group", "n").agg(F.count("*").alias("times"))
+    own = pairs.join(times, "group").withColumn("p", _share(F.col("n"), "total"))
+    own = own.select("lang", "source", "item", (F.col("times") * (_apart("p", "q0") - lacking)).alias("value"))
+    theirs = pairs.join(times.withColumnRenamed("group", "other"), "other").withColumn("q", _share(F.col("n"), "others"))
+    theirs = theirs.select("lang", "source", "item", (F.col("times") * (_apart("p0", "q") - lacking)).alias("value"))
+    both = met.unionByName(met.select(F.col("other").alias("group"), F.col("m").alias("n"), F.col("group").alias("other"), F.col("n").alias("m"), "times"))
+    both = both.groupBy("group", "n", "other", "m").agg(F.sum("times").alias("times")).join(mine, "group").join(other.drop("lang"), "other")
+    both = both.withColumns({"p": _share(F.col("n"), "total"), "q": _share(F.col("m"), "others")})
+    both = both.select("lang", "source", "item", (F.col("times") * (_apart("p", "q") - _apart("p", "q0") - _apart("p0", "q") + lacking)).alias("value"))
+    distance = neither
+    for part in (own, theirs, both):
+        distance = distance.unionByName(part.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     distance = distance.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     return _ranked(distance, "pair").unionByName(_ranked(standing, "term").where(F.col("rank") <= top))

@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from notaflow.llm.files import new_folder
 from notaflow.llm.line_runs import lower_ascii
 
-LETTERS = "a-zÀ-ÿ"
+LETTERS = "A-Za-zÀ-ÿ"
 LARGEST = 20_000  # words compared with each other in one group
 CELLS = 1 << 20  # code points of the words that are scanned at once, about
 
 
-def word_counts(documents: DataFrame, shortest: int, fewest: int) -> DataFrame:
-    """(word, n): runs of letters with at least ``shortest`` code points and ``fewest`` occurrences."""
-    runs = F.regexp_extract_all(lower_ascii(F.col("text").cast("string")), F.lit(f"[{LETTERS}]{{{shortest},}}"), F.lit(0))
-    return documents.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= fewest)
+def letter_runs(documents: DataFrame, shortest: int = 7) -> DataFrame:
+    """doc_id and word: each unbroken run of at least ``shortest`` Latin letters, A-Z lower-cased.
+
+    Null and empty texts have none; repeated rows give theirs again; other columns are ignored.
+    """
+    runs = F.regexp_extract_all(F.col("text").cast("string"), F.lit(f"[{LETTERS}]{{{shortest},}}+"), F.lit(0))
+    return documents.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lower_ascii(F.col("word")))
 
 
 def near_pairs(group: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,24 +164,25 @@ def near_words(words: DataFrame, shortest: int, times: int, largest: int = LARGE
     return scanned.groupBy("word").agg(F.sum("n_near").alias("n_near"), best["form"].alias("form"), (-best["less"]).alias("form_n"))
 
 
-def spelling_variants(documents: DataFrame, shortest: int = 7, fewest: int = 2, times: int = 10) -> DataFrame:
-    """Words of all texts with the form that each is most likely a variant of.
+def spelling_variants(words: DataFrame, shortest: int = 7, fewest: int = 2, times: int = 10) -> DataFrame:
+    """Distinct words with the form that each is most likely a variant of.
 
-    ``word, form, root, n, n_near, form_n``: words are runs of Latin letters with A-Z lower-cased,
-    at least ``shortest`` code points and ``fewest`` occurrences (n). ``n_near`` counts the words
-    one edit away. The most frequent of them (of equals the first in code point order) is the form
-    if it occurs at least ``times`` as often as the word; otherwise form and form_n are null. The
-    root is where forms lead to in the end, or the word itself. Null and empty texts have no words;
-    repeated rows count each; other columns are ignored.
+    ``words`` has a row with ``word`` for each occurrence, as ``letter_runs`` gives them. Returns
+    ``word, form, root, n, n_near, form_n`` for those with at least ``shortest`` code points and
+    ``fewest`` occurrences (n). ``n_near`` counts the words one edit away. The most frequent of them
+    (of equals the first in code point order) is the form if it occurs at least ``times`` as often
+    as the word; otherwise form and form_n are null. The root is where forms lead to in the end, or
+    the word itself. Null words and other columns are ignored.
     """
-    spark = documents.sparkSession
+    spark = words.sparkSession
     folder = new_folder(spark, "spelling")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    words = kept(word_counts(documents, shortest, fewest), "words")
+    counted = words.where(F.length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n"))
+    words = kept(counted.where(F.col("n") >= fewest), "words")
     near = kept(near_words(words, shortest, times), "near")
     # A form is ``times`` as frequent as its word, so chains are short; each turn doubles the step.
     roots, turn = near.where("form is not null").select("word", F.col("form").alias("root")), 0

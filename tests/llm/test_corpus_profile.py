@@ -103,14 +103,14 @@ def test_near_words_equal_a_comparison_of_all(spark, largest):
 def test_variants_lead_to_their_root(spark):
     text = "Example " * 500 + "examplé " * 30 + "xamplé " * 2 + "unrelated unrelated tiny tiny onceééé"
     rows = [(1, text, "en", "a"), (2, None, "en", "a"), (None, "", None, None)]
-    found = {r.word: tuple(r)[1:] for r in spelling.spelling_variants(frame(spark, rows), shortest=6).collect()}
+    found = {r.word: tuple(r)[1:] for r in spelling.spelling_variants(spelling.letter_runs(frame(spark, rows), 6), 6).collect()}
     assert found == {
         "example": (None, "example", 500, 1, None),
         "examplé": ("example", "example", 30, 2, 500),
         "xamplé": ("examplé", "example", 2, 1, 30),
         "unrelated": (None, "unrelated", 2, 0, None),
     }
-    assert spelling.spelling_variants(frame(spark, rows).where("false")).count() == 0
+    assert spelling.spelling_variants(spelling.letter_runs(frame(spark, rows).where("false"))).count() == 0
 
 
 def test_divergence_equals_dense_evaluation(spark, rows):
