@@ -25,16 +25,22 @@ from notaflow.llm.files import new_folder
 from notaflow.llm.words import hash_spans, span_texts, text_slices, word_spans
 
 SCALE = 1_000_000_000
-MEETINGS = ["lang", "term", "group", "n", "of_all", "other", "m", "times"]
+MEETINGS = ["term", "group", "n", "of_all", "other", "m", "times"]
 ROWS = 200_000  # counts that are compared at once, about
 PAIRS = 2_000_000  # meetings of two groups that are counted at once, about
 NO_TERM = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])  # bytes between terms
 
 
-def collapsed(documents: DataFrame) -> DataFrame:
-    """(lang, text, owners): each distinct text of a language with its copies per group."""
-    counted = documents.groupBy("lang", "group", "text").agg(F.count("*").alias("copies"))
-    return counted.groupBy("lang", "text").agg(F.collect_list(F.struct("group", "copies")).alias("owners"))
+def collapsed(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """(lang_no, text, owners): each distinct text of a language with its copies per group.
+
+    Copies are counted by the hash of their text, so each text is shuffled once.
+    """
+    key = ["lang", "text_hash", "text_hash2"]
+    hashed = rows.select("lang", "source", F.xxhash64("text").alias("text_hash"), F.hash("text").alias("text_hash2"), "text")
+    copies = hashed.groupBy(*key, "source").agg(F.count("*").alias("copies")).join(groups, ["lang", "source"])
+    owners = copies.groupBy(*key).agg(F.first("lang_no").alias("lang_no"), F.collect_list(F.struct("group", "copies")).alias("owners"))
+    return hashed.groupBy(*key).agg(F.first("text").alias("text")).join(owners, key).select("lang_no", "text", "owners")
 
 
 def _summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -46,16 +52,16 @@ def _summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, list[np
 
 
 def weighted_terms(texts: DataFrame) -> DataFrame:
-    """(lang, term, group, n, docs): occurrences and documents, summed within slices of texts."""
+    """(lang_no, term, group, n, docs): occurrences and documents, summed within slices of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, lists = batch.column(0).dictionary_encode(), batch.column(2)
+            langs, lists = np.asarray(batch.column(0)), batch.column(2)
             bounds = np.asarray(lists.offsets, dtype=np.int64)
             groups, group = np.unique(np.asarray(lists.values.field("group")), return_inverse=True)
             copies = np.asarray(lists.values.field("copies"))
-            lang = np.zeros(len(groups), dtype=np.int64)  # a group has one language
-            lang[group] = np.repeat(np.asarray(langs.indices), np.diff(bounds))
+            lang = np.zeros(len(groups), dtype=np.int32)  # a group has one language
+            lang[group] = np.repeat(langs, np.diff(bounds))
             for first, data, offsets in text_slices(batch.column(1)):
                 starts, ends, rows = word_spans(data, offsets, NO_TERM)
                 if not len(starts):
@@ -69,19 +75,19 @@ def weighted_terms(texts: DataFrame) -> DataFrame:
                 at = np.repeat(bounds[text] - np.cumsum(owners) + owners, owners) + np.arange(owners.sum())
                 found, (n, docs) = _summed(group[at] * len(terms) + np.repeat(term, owners), np.repeat(times, owners) * copies[at], copies[at])
                 owner, term = found // len(terms), pa.array(found % len(terms))
-                columns = [langs.dictionary.take(pa.array(lang[owner])), terms.take(term), pa.array(groups[owner]), pa.array(n), pa.array(docs)]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "term", "group", "n", "docs"])
+                columns = [pa.array(lang[owner]), terms.take(term), pa.array(groups[owner]), pa.array(n), pa.array(docs)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang_no", "term", "group", "n", "docs"])
 
     # Texts of one group side by side share more terms in a slice.
-    near = texts.select("lang", "text", "owners").sortWithinPartitions("lang", F.col("owners")[0]["group"])
-    return near.mapInArrow(run, "lang string, term string, group long, n long, docs long")
+    near = texts.select("lang_no", "text", "owners").sortWithinPartitions(F.col("owners")[0]["group"])
+    return near.mapInArrow(run, "lang_no int, term string, group int, n long, docs long")
 
 
 def _meetings(rows: pa.Table, fewest: int) -> Iterator[pa.RecordBatch]:
-    """From all rows of some terms: those of terms in ``fewest`` documents, with the term's total,
+    """From all counts of some terms: those of terms in ``fewest`` documents, with the term's total,
     and how often two groups meet in a term with counts n and m."""
-    term, lang = (rows[c].combine_chunks().dictionary_encode() for c in ("term", "lang"))
-    key = np.asarray(term.indices).astype(np.int64) * len(lang.dictionary) + np.asarray(lang.indices)
+    term, lang = rows["term"].combine_chunks().dictionary_encode(), np.asarray(rows["lang_no"].combine_chunks())
+    key = np.asarray(term.indices).astype(np.int64) * (int(lang.max()) + 1) + lang
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     size = np.diff(np.append(first, len(key)))
     n, docs, group = (np.asarray(rows[c].combine_chunks()) for c in ("n", "docs", "group"))
@@ -93,8 +99,8 @@ def _meetings(rows: pa.Table, fewest: int) -> Iterator[pa.RecordBatch]:
     if not len(n):
         return
     nothing = pa.nulls(len(n), pa.int64())
-    opens = pa.array(np.isin(np.flatnonzero(keep), first).astype(np.int64))  # 1 in one row of each term
-    columns = [kept[c].combine_chunks() for c in ("lang", "term", "group", "n")]
+    opens = pa.array(np.isin(np.flatnonzero(keep), first).astype(np.int32))  # 1 in one row of each term
+    columns = [kept[c].combine_chunks() for c in ("term", "group", "n")]
     yield pa.RecordBatch.from_arrays([*columns, pa.array(total), opens, nothing, nothing], names=MEETINGS)
 
     _, example, alike = np.unique(np.stack([group, n]), axis=1, return_index=True, return_inverse=True)
@@ -111,8 +117,7 @@ def _meetings(rows: pa.Table, fewest: int) -> Iterator[pa.RecordBatch]:
             continue
         found, times = np.unique(alike[one] * len(example) + alike[other], return_counts=True)
         a, b = example[found // len(example)], example[found % len(example)]
-        empty = pa.nulls(len(a), pa.string())
-        yield pa.RecordBatch.from_arrays([empty, empty, *map(pa.array, (group[a], n[a])), pa.nulls(len(a), pa.int64()), *map(pa.array, (group[b], n[b], times))], names=MEETINGS)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.string()), *map(pa.array, (group[a], n[a])), pa.nulls(len(a), pa.int64()), *map(pa.array, (group[b], n[b], times))], names=MEETINGS)
 
 
 def term_meetings(counts: DataFrame, fewest: int) -> DataFrame:
@@ -123,7 +128,7 @@ def term_meetings(counts: DataFrame, fewest: int) -> DataFrame:
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = rows if waiting is None else pa.concat_tables([waiting, rows])
-            last = pc.and_(pc.equal(rows["term"], rows["term"][-1]), pc.equal(rows["lang"], rows["lang"][-1]))
+            last = pc.and_(pc.equal(rows["term"], rows["term"][-1]), pc.equal(rows["lang_no"], rows["lang_no"][-1]))
             start = pc.index(last, True).as_py()  # this term may go on in the next batch
             if start >= ROWS:
                 yield from _meetings(rows.slice(0, start), fewest)
@@ -132,8 +137,8 @@ def term_meetings(counts: DataFrame, fewest: int) -> DataFrame:
         if waiting is not None:
             yield from _meetings(waiting, fewest)
 
-    dealt = counts.repartition("lang", "term").sortWithinPartitions("term", "lang")
-    return dealt.mapInArrow(run, "lang string, term string, group long, n long, of_all long, other long, m long, times long")
+    dealt = counts.repartition("lang_no", "term").sortWithinPartitions("term", "lang_no", "group")
+    return dealt.mapInArrow(run, "term string, group int, n long, of_all long, other int, m long, times long")
 
 
 def _share(count: Column, total: str) -> Column:
@@ -173,15 +178,17 @@ def source_divergence(documents: DataFrame, fewest: int = 3, top: int = 200) ->
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    rows = rows.withColumn("group", F.xxhash64("lang", "source"))
-    counts = weighted_terms(collapsed(rows)).groupBy("lang", "term", "group").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    names = rows.select("lang", "source").distinct()
+    numbered = names.select("*", F.dense_rank().over(Window.orderBy("lang")).alias("lang_no"), F.row_number().over(Window.orderBy("lang", "source")).alias("group"))
+    numbered = kept(numbered, "names")
+    counts = weighted_terms(collapsed(rows, numbered)).groupBy("lang_no", "term", "group").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     found = kept(term_meetings(counts, fewest), "terms")
     terms, met = found.where("times is null"), found.where("times is not null").select("group", "n", "other", "m", "times")
 
-    totals = terms.groupBy("group").agg(F.sum("n").alias("total"))
-    sizes = terms.groupBy("lang").agg(F.sum("n").alias("of_lang"), F.sum("other").alias("terms"))
-    groups = rows.select("lang", "source", "group").distinct().join(totals, "group", "left").join(sizes, "lang", "left")
-    groups = kept(groups.na.fill(0, ["total", "of_lang", "terms"]), "groups")
+    totals = terms.groupBy("group").agg(F.sum("n").alias("total"), F.sum("other").alias("opened"))
+    groups = numbered.join(totals, "group", "left").na.fill(0, ["total", "opened"])
+    sizes = groups.groupBy("lang_no").agg(F.sum("total").alias("of_lang"), F.sum("opened").alias("terms"))
+    groups = kept(groups.join(sizes, "lang_no").drop("lang_no", "opened"), "groups")
 
     shares = terms.select("term", "group", "n", "of_all").join(groups, "group")
     shares = shares.select("lang", "source", F.col("term").alias("item"), _share(F.col("n"), "total").alias("p"), _share(F.col("of_all"), "of_lang").alias("q"))
@@ -200,7 +207,7 @@ def source_divergence(documents: DataFrame, fewest: int = 3, top: int = 200) ->
     theirs = pairs.join(times.withColumnRenamed("group", "other"), "other").withColumn("q", _share(F.col("n"), "others"))
     theirs = theirs.select("lang", "source", "item", (F.col("times") * (_apart("p0", "q") - lacking)).alias("value"))
     both = met.unionByName(met.select(F.col("other").alias("group"), F.col("m").alias("n"), F.col("group").alias("other"), F.col("n").alias("m"), "times"))
-    both = both.groupBy("group", "n", "other", "m").agg(F.sum("times").alias("times")).join(mine, "group").join(other.drop("lang"), "other")
+    both = both.join(mine, "group").join(other.drop("lang"), "other")
     both = both.withColumns({"p": _share(F.col("n"), "total"), "q": _share(F.col("m"), "others")})
     both = both.select("lang", "source", "item", (F.col("times") * (_apart("p", "q") - _apart("p", "q0") - _apart("p0", "q") + lacking)).alias("value"))
     distance = neither
