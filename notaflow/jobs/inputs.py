@@ -20,7 +20,8 @@ from notaflow.operators.keys import ORDER
 from notaflow.plans.normalize import Tables
 from notaflow.session import input_key, work_path
 from notaflow.sinks.publish import commit, newest_version, publish, read_version, write_version
-from notaflow.sources.tables import input_digests, read_sources
+from notaflow.sources.digests import input_digests
+from notaflow.sources.tables import read_sources
 
 
 def tagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,12 +71,8 @@ CODE_VERSION = _code_version()
 
 
 def fingerprint(spark: SparkSession, folder: str) -> dict:
-    """Digests of all rows of the three inputs, and the version of the code that builds from them.
-
-    Files are read rather than trusted by name, size or time: a changed value must never be
-    answered from an older build.
-    """
-    return {"inputs": input_digests(read_sources(spark, folder)), "code": CODE_VERSION}
+    """Digests of all rows of the three inputs, and the version of the code that builds from them."""
+    return {"inputs": input_digests(spark, folder, read_sources(spark, folder)), "code": CODE_VERSION}
 
 
 class RawRowsRejected(RuntimeError):
@@ -122,6 +119,9 @@ def resolve(spark: SparkSession, folder: str) -> tuple[str, str, Tables]:
     return _RESOLVED[key]
 
 
-def tables(spark: SparkSession, folder: str) -> Tables:
-    """The five tables of this input as the load builds them, written once and reused."""
+def tables(spark: SparkSession, folder: str, version: str | None = None) -> Tables:
+    """The five tables of this input as the load builds them, written once and reused; or those of
+    a published ``version``, which are read without a look at the input."""
+    if version is not None:
+        return read_version(spark, published_root(spark, folder), version)
     return resolve(spark, folder)[2]

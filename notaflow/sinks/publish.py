@@ -4,6 +4,7 @@ Layout under a root folder::
 
     <root>/<version>/<table>/part-*.parquet     the tables of one version
     <root>/_commits/<version>/part-*.json       the commit record, written last
+    <root>/_retired/<version>/part-*.json       written when an old version expires
 
 A version becomes visible only when its commit record exists, and the record is written only
 after every table is written and every constraint check passed. Readers take the newest
@@ -15,6 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,11 @@ from notaflow.plans.normalize import (
 from notaflow.schema import TABLE_NAMES
 
 COMMITS = "_commits"
+RETIRED = "_retired"
+RETIRED_SCHEMA = "version string, deleted boolean"
+
+# (root, version) of what this process has published: only these folders may it delete.
+_PUBLISHED_HERE: set[tuple[str, str]] = set()
 
 
 class ConstraintViolation(RuntimeError):
@@ -79,9 +86,9 @@ def write_clean_rows(clean: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
 
 
-def build_and_write(clean: DataFrame, folder: str) -> Tables:
+def build_and_write(clean: DataFrame, folder: str, clean_folder: str | None = None) -> Tables:
     """Build the five tables from the clean rows, writing each before its dependants use it."""
-    clean = write_clean_rows(clean, f"{folder}/clean_rows")
+    clean = write_clean_rows(clean, clean_folder or f"{folder}/clean_rows")
     schools = write_table(build_schools(clean), f"{folder}/schools")
     specs = write_table(build_specializations(clean), f"{folder}/specializations")
     subjects = write_table(build_exam_subjects(clean), f"{folder}/exam_subjects")
@@ -115,16 +122,23 @@ def write_version(spark: SparkSession, clean: DataFrame, root: str) -> tuple[str
 def publish(spark: SparkSession, clean: DataFrame, root: str, note: dict | None = None) -> tuple[str, Tables]:
     """Full rebuild: build, write, check and commit a new version; returns it and its tables.
 
-    On a violation the new version's folder, made by this run, is removed and the previous
-    version stays the one readers see.
+    A version holds the five tables alone: the clean rows they are built from are staged beside it
+    and removed at the end. On a violation the new version's folder, made by this run, is removed
+    too, and the previous version stays the one readers see.
     """
-    version, tables = write_version(spark, clean, root)
+    version = new_version()
+    staged = f"{root}/_staged/{version}"
     try:
-        gate(tables)
-    except ConstraintViolation:
-        remove_own_folder(spark, f"{root}/{version}")
-        raise
+        tables = build_and_write(clean, f"{root}/{version}", staged)
+        try:
+            gate(tables)
+        except ConstraintViolation:
+            remove_own_folder(spark, f"{root}/{version}")
+            raise
+    finally:
+        remove_own_folder(spark, staged)
     commit(spark, root, version, tables, note)
+    _PUBLISHED_HERE.add((root, version))
     return version, tables
 
 
@@ -135,11 +149,45 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
+def retired_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions that are no longer offered to readers, and whether their data is deleted."""
+    try:
+        return spark.read.schema(RETIRED_SCHEMA).json(f"{root}/{RETIRED}/*").groupBy("version").agg(F.max("deleted").alias("deleted"))
+    except AnalysisException:
+        return spark.createDataFrame([], RETIRED_SCHEMA)
+
+
+def expire_versions(spark: SparkSession, root: str, published_at: dict[str, datetime], as_of: datetime, grace: timedelta) -> DataFrame:
+    """Retire the versions that were superseded more than ``grace`` before ``as_of``.
+
+    ``published_at`` has the versions to look at with their times; each is superseded when the next
+    one is published, and the newest always stays. A retired version is recorded first, so readers
+    stop choosing it, then its data is deleted. Folders that other runs published are only
+    recorded: whoever owns the storage can delete what ``retired_versions`` lists.
+
+    Returns version, published_at, superseded_at and kept, one row per version.
+    """
+    order = sorted(published_at, key=lambda v: (published_at[v], v))  # a version per full load
+    superseded = dict(zip(order, [published_at[v] for v in order[1:]]))
+    gone = {v for v, at in superseded.items() if as_of - at > grace}
+    done = {r.version for r in retired_versions(spark, root).collect()}
+    for version in order:
+        if version in gone and version not in done:
+            own = (root, version) in _PUBLISHED_HERE
+            record = spark.createDataFrame([(version, own)], RETIRED_SCHEMA).coalesce(1)
+            record.write.mode("error").json(f"{root}/{RETIRED}/{version}")
+            if own:
+                remove_own_folder(spark, f"{root}/{version}")
+    rows = [(v, published_at[v], superseded.get(v), v not in gone) for v in order]
+    return spark.createDataFrame(rows, "version string, published_at timestamp, superseded_at timestamp, kept boolean")
+
+
 def newest_version(spark: SparkSession, root: str, note: dict | None = None) -> str | None:
     """The newest committed version, optionally only among those with this exact note."""
     commits = committed_versions(spark, root)
     if commits is None:
         return None
+    commits = commits.join(F.broadcast(retired_versions(spark, root)), "version", "left_anti")  # a row per full load
     if note is not None:
         commits = commits.where(F.col("note") == json.dumps(note, sort_keys=True))
     row = commits.agg(F.max("version").alias("v")).first()

@@ -55,12 +55,5 @@ def content_digest(df: DataFrame, *keys: str) -> DataFrame:
     """One row (per key): how many rows there are and two sums over hashes of whole rows, so any
     changed, added or missing value shows, whatever the order of rows and files."""
     row = F.xxhash64(*df.columns)
-    digest = F.concat_ws("-", F.count("*"), F.bit_xor(row), F.sum(F.pmod(row, F.lit((1 << 24) - 3))))
+    digest = F.concat_ws(" ", F.count("*"), F.bit_xor(row), F.sum(F.pmod(row, F.lit((1 << 24) - 3))))
     return df.groupBy(*keys).agg(digest.alias("digest"))
-
-
-def input_digests(sources: Sources) -> list[str]:
-    """The content digest of each of the three inputs, computed in one job."""
-    tables = (("workbooks", sources.workbooks), ("exam_rows", sources.exam_rows), ("resit_rows", sources.resit_rows))
-    parts = [content_digest(df).select(F.lit(name).alias("name"), "digest") for name, df in tables]
-    return sorted(f"{r.name}:{r.digest}" for r in parts[0].unionByName(parts[1]).unionByName(parts[2]).collect())
