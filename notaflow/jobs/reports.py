@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from notaflow.jobs import inputs
 from notaflow.jobs.inputs import tables
-from notaflow.plans import reports, standings, variants
+from notaflow.plans import changes, reports, standings, variants
+from notaflow.plans.normalize import Tables
 from notaflow.session import input_key, work_path
-from notaflow.sinks.publish import new_version, newest_version, read_version
+from notaflow.sinks.publish import gate, new_version, newest_version, read_version, write_table
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,3 +210,27 @@ def subject_pass_rates_by_school(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Subjects and specializations stored more than once because of their spelling."""
     return variants.dimension_spelling_variants(tables(spark, folder))
+
+
+def school_value_added(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each school's final averages lie above those of comparable results."""
+    return standings.school_value_added(tables(spark, folder))
+
+
+def release_anonymous_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the results in force as open data without candidate codes; returns them read back."""
+    path = work_path(spark, "open_data", input_key(folder), new_version())
+    standings.anonymous_results(tables(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tables with one entry per subject and specialization; returns the entries left.
+
+    The new set is refused if any of its foreign keys does not resolve.
+    """
+    before = tables(spark, folder)
+    path = work_path(spark, "merged_spellings", input_key(folder), new_version())
+    after = Tables(*[write_table(df, f"{path}/{name}") for name, df in changes.merge_spelling_variants(before).items()])
+    gate(after)
+    return changes.merged_entries(before, after)

@@ -165,3 +165,33 @@ def reconcile_workbook_load(spark: SparkSession, folder: str, files: str) -> Dat
     clean = clean_rows(read)
     build_exam_results(clean, build_exam_subjects(clean)).write.parquet(f"{path}/exam_results")
     return reconcile_load(src.workbooks, [src.exam_rows, src.resit_rows], read, spark.read.parquet(f"{path}/exam_results"))
+
+
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the tables of all acceptable rows; set the others aside, whole, with their reasons.
+
+    Returns one row per source row: the id of its result, or the rules that it breaks. Result ids
+    follow the row order of what was accepted, so they are counted again from the rows' positions.
+    """
+    from notaflow.operators.clean import clean_rows, union_sessions, with_broken_rules
+    from notaflow.operators.keys import ORDER, assign_ids, packed_order
+    from notaflow.sinks.publish import publish
+    from notaflow.sources.tables import read_sources
+
+    src = read_sources(spark, folder)
+    path = work_path(spark, "quarantine", input_key(folder), new_version())
+    accepted, positions, outcomes = [], None, None
+    for name, rows in (("exam_rows", src.exam_rows), ("resit_rows", src.resit_rows)):
+        judged = with_broken_rules(src.workbooks, rows)
+        judged.where(F.size("broken_rules") > 0).write.parquet(f"{path}/{name}")
+        broken = spark.read.parquet(f"{path}/{name}").select(F.lit(name).alias("table_name"), "workbook_id", "row_no", F.lit(None).cast("long").alias("exam_result_id"), "broken_rules")
+        good = judged.where(F.size("broken_rules") == 0)
+        accepted.append(good.drop("broken_rules"))
+        placed = good.select(F.lit(name).alias("table_name"), "workbook_id", "row_no")
+        outcomes = broken if outcomes is None else outcomes.unionByName(broken)
+        positions = placed if positions is None else positions.unionByName(placed)
+    publish(spark, clean_rows(union_sessions(src.workbooks, *accepted)), work_path(spark, "published_accepted", input_key(folder)))
+    manifest = F.broadcast(src.workbooks.select("workbook_id", "load_ord"))  # one row per source file
+    ordered = positions.join(manifest, "workbook_id").withColumn(ORDER, packed_order(F.col("load_ord"), F.col("row_no")))
+    numbered = assign_ids(ordered, "exam_result_id", [ORDER]).withColumn("broken_rules", F.lit(None).cast("array<string>"))
+    return numbered.select(*outcomes.columns).unionByName(outcomes)

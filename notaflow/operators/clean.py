@@ -125,31 +125,29 @@ def cleaning_report(tagged: DataFrame) -> DataFrame:
 RULES = ("unknown_workbook", "missing_candidate", "missing_school")
 
 
-def validate_raw_rows(workbooks: DataFrame, exam_rows: DataFrame, resit_rows: DataFrame) -> DataFrame:
-    """One row per raw row and broken rule: unknown workbook, NULL candidate code, NULL or blank
-    school code. Empty when the load may proceed.
+def with_broken_rules(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
+    """Raw rows with ``broken_rules``: the names of the rules each breaks, in alphabetical order.
 
     Workbook membership is a broadcast left join against the manifest, so the rows never shuffle.
     """
     known = F.broadcast(workbooks.select("workbook_id").distinct().withColumn("_known", F.lit(True)))
-    parts = []
-    for name, t in (("exam_rows", exam_rows), ("resit_rows", resit_rows)):
-        rows = t.select("workbook_id", "row_no", "cod_unic_candidat", "unitate_siiir").join(
-            known, "workbook_id", "left"
-        )
-        broken = F.array(
-            F.when(F.col("_known").isNull(), F.lit("unknown_workbook")),
-            F.when(F.col("cod_unic_candidat").isNull(), F.lit("missing_candidate")),
-            F.when(clean_text(F.col("unitate_siiir")).isNull(), F.lit("missing_school")),
-        )
-        parts.append(
-            rows.select(
-                F.lit(name).alias("table_name"),
-                "workbook_id",
-                "row_no",
-                F.explode(F.filter(broken, lambda r: r.isNotNull())).alias("rule"),
-            )
+    broken = F.array(
+        F.when(F.col("cod_unic_candidat").isNull(), F.lit("missing_candidate")),
+        F.when(clean_text(F.col("unitate_siiir")).isNull(), F.lit("missing_school")),
+        F.when(F.col("_known").isNull(), F.lit("unknown_workbook")),
+    )
+    return rows.join(known, "workbook_id", "left").select(*rows.columns, F.filter(broken, lambda r: r.isNotNull()).alias("broken_rules"))
+
+
+def validate_raw_rows(workbooks: DataFrame, exam_rows: DataFrame, resit_rows: DataFrame) -> DataFrame:
+    """One row per raw row and broken rule: unknown workbook, NULL candidate code, NULL or blank
+    school code. Empty when the load may proceed."""
+    parts = [
+        with_broken_rules(workbooks, t.select("workbook_id", "row_no", "cod_unic_candidat", "unitate_siiir")).select(
+            F.lit(name).alias("table_name"), "workbook_id", "row_no", F.explode("broken_rules").alias("rule")
         )
+        for name, t in (("exam_rows", exam_rows), ("resit_rows", resit_rows))
+    ]
     return parts[0].unionByName(parts[1])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from notaflow.operators.joins import null_safe_on
 from notaflow.plans.normalize import TABLES_SQL, Tables
 from notaflow.plans.reports import PASSED, per_candidate
 from notaflow.schema import SLOTS
@@ -69,6 +70,48 @@ def subject_pass_rates_by_school(t: Tables) -> DataFrame:
     return named.select("school_id", "siiir_code", "subject_id", "subject_name", "results", "passed", (F.col("passed") / F.col("results")).alias("pass_rate"))
 
 
+def school_value_added(t: Tables) -> DataFrame:
+    """How far each school's final averages lie above what its specializations and sessions expect.
+
+    A result is expected to have the mean of all results with its session and specialization.
+    Results are summed per session, specialization and school first, so no hot group is ever
+    gathered. Candidates without a school are left out before anything is averaged.
+    """
+    graded = current_exam_results(t.exam_results.select("exam_result_id", "candidate_id", "exam_session", "final_average")).where("final_average is not null")
+    placed = graded.join(t.candidates.where("school_id is not null").select("candidate_id", "school_id", "specialization_id"), "candidate_id")
+    peers = ["exam_session", "specialization_id"]
+    sums = placed.groupBy(*peers, "school_id").agg(F.count("*").alias("n"), F.sum("final_average").alias("total"))
+    means = sums.groupBy(*(F.col(c).alias(f"_{c}") for c in peers)).agg((F.sum("total") / F.sum("n")).alias("mean"))
+    matched = sums.join(means, null_safe_on(sums, means, [(c, f"_{c}") for c in peers])).select("school_id", "n", "total", "mean")
+    per = matched.groupBy("school_id").agg(F.sum("n").alias("results"), (F.sum("total") / F.sum("n")).alias("avg_final"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("expected_avg"))
+    named = per.join(t.schools.select("school_id", "siiir_code"), "school_id")
+    return named.select("school_id", "siiir_code", "results", "avg_final", "expected_avg", (F.col("avg_final") - F.col("expected_avg")).alias("value_added"))
+
+
+RELEASED = ["exam_session", "siiir_code", "profile", "sex", "final_average", "final_status"]
+
+
+def anonymous_results(t: Tables, fewest: int = 5) -> DataFrame:
+    """Results in force without candidate codes, each like at least ``fewest`` - 1 others.
+
+    Records are alike if session, school, profile and sex are equal. In smaller groups the school
+    is withheld first; records that are still in a smaller group are left out. Rows are dealt and
+    sorted by what they show, so their order tells nothing else.
+    """
+    current = current_exam_results(t.exam_results.select("exam_result_id", "candidate_id", "exam_session", "final_average", "final_status"))
+    people = t.candidates.select("candidate_id", "sex", "school_id", "specialization_id")
+    people = people.join(t.schools.select("school_id", "siiir_code"), "school_id", "left").join(t.specializations.select("specialization_id", "profile"), "specialization_id", "left")
+    rows = current.join(people, "candidate_id", "left").select(*RELEASED)
+    group = RELEASED[:4]
+
+    def sized(df: DataFrame) -> DataFrame:
+        counts = df.groupBy(*(F.col(c).alias(f"_{c}") for c in group)).agg(F.count("*").alias("alike"))
+        return df.join(counts, null_safe_on(df, counts, [(c, f"_{c}") for c in group])).select(*RELEASED, "alike")
+
+    withheld = sized(rows).withColumn("siiir_code", F.when(F.col("alike") >= fewest, F.col("siiir_code"))).select(*RELEASED)
+    return sized(withheld).where(F.col("alike") >= fewest).select(*RELEASED).repartition(*RELEASED).sortWithinPartitions(*RELEASED)
+
+
 # DuckDB SQL that states the results over the source views; the tests compare the jobs with it.
 _CURRENT_SQL = TABLES_SQL + (
     ", current_results AS (SELECT * FROM exam_results WHERE exam_result_id IN"
@@ -95,3 +138,16 @@ SUBJECT_PASS_RATES_BY_SCHOOL_SQL = TABLES_SQL + (
     " count(*) FILTER (status_ec = 'Promovat') / count(*) AS pass_rate FROM exam_results JOIN candidates USING (candidate_id)"
     " JOIN schools USING (school_id) JOIN exam_subjects ON subject_id = subject_ec_id GROUP BY ALL"
 )
+SCHOOL_VALUE_ADDED_SQL = _CURRENT_SQL + (
+    ", graded AS (SELECT school_id, final_average AS got, avg(final_average) OVER (PARTITION BY exam_session, specialization_id) AS expected"
+    " FROM current_results JOIN candidates USING (candidate_id) WHERE final_average IS NOT NULL AND school_id IS NOT NULL)"
+    " SELECT school_id, siiir_code, count(*) AS results, avg(got) AS avg_final, avg(expected) AS expected_avg,"
+    " avg(got) - avg(expected) AS value_added FROM graded JOIN schools USING (school_id) GROUP BY school_id, siiir_code"
+)
+RELEASE_ANONYMOUS_RESULTS_SQL = _CURRENT_SQL + (
+    ", records AS (SELECT exam_session, siiir_code, profile, sex, final_average, final_status FROM current_results"
+    " LEFT JOIN candidates USING (candidate_id) LEFT JOIN schools USING (school_id) LEFT JOIN specializations USING (specialization_id))"
+    ", withheld AS (SELECT * REPLACE (CASE WHEN count(*) OVER (PARTITION BY exam_session, siiir_code, profile, sex) >= 5"
+    " THEN siiir_code END AS siiir_code) FROM records)"
+    " SELECT * FROM withheld QUALIFY count(*) OVER (PARTITION BY exam_session, siiir_code, profile, sex) >= 5"
+)
