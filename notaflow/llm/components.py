@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,12 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().checkpoint()
     state = _state(edges)
-    by_node = Window.partitionBy("u")
+
+    def with_low(df: DataFrame) -> DataFrame:
+        """Each edge with the smallest neighbour of its node: summed up first, so that a node with
+        very many neighbours is never gathered."""
+        return df.join(df.groupBy("u").agg(F.min("v").alias("low")), "u")
+
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.withColumn("low", F.least(F.min("v").over(by_node), "u"))
+        low = with_low(both).withColumn("low", F.least("low", "u"))
         large = low.where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        low = large.withColumn("low", F.min("v").over(by_node))
+        low = with_low(large)
         small = low.select(F.col("v").alias("u"), F.col("low").alias("v")).unionByName(low.select("u", F.col("low").alias("v")))
         edges = small.where("u <> v").distinct().checkpoint()
         before, state = state, _state(edges)

@@ -1,11 +1,12 @@
 """N-gram Jaccard join: documents whose sets of word shingles overlap by 80 % or more.
 
-Equal sets are one node. Signatures (see ``part_enum``) propose pairs of sets, the counts of
-shared signatures thin them out, and the shingles of both texts decide. Signatures that more than
-COMMON sets share are used only for sets that have too few others. There, sets are first compared
-with one leader per signature; only sets that this leaves in different components are then
-compared with each other. No link is missed, and a large group of copies costs one comparison for
-each copy.
+Equal sets are one node. Signatures (see ``part_enum``) tell which sets may be similar, and the
+shingles of both texts decide. Comparisons go in turns. In each, a component is compared only with
+the leader of the signature group that it shares most with, and signatures whose sets have all come
+into one component are dropped. So a large group of near copies costs about one comparison for each
+copy. Once a turn finds nothing, the sets that still share signatures across components are all
+compared, so no link between components is missed. Signatures that more than COMMON sets share are
+used only for sets that have too few others.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ BITS = [f"bits{i}" for i in range(4)]
 FILTER_BITS = 1 << 23  # size of the bitmap that finds the texts to compare: 1 MB
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """First row, shingles, bounds and set names of each slice of texts; an empty set is named 0."""
     for first, data, offsets in text_slices(texts):
@@ -40,7 +45,7 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nda
 
 
 def shingle_names(documents: DataFrame) -> DataFrame:
-    """doc_id, set (its name), n_shingles, its signatures' margins and its parity bits, per document.
+    """doc_id, text_hash, set (its name), n_shingles, its signatures' margins and its parity bits, per row.
 
     Bit i tells whether an odd number of shingles fall on i: two sets differ in at least as many
     shingles as their bits do.
@@ -56,10 +61,11 @@ def shingle_names(documents: DataFrame) -> DataFrame:
                 odd = (np.bincount(cell, minlength=256 * len(name)) & 1).astype(np.uint8)
                 bits = np.packbits(odd).view(np.int64).reshape(-1, 4)
                 columns = [name, np.diff(bounds), spare[:, 0], spare[:, 1], *bits.T.copy()]
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "set", "n_shingles", "spare0", "spare1", *BITS])
+                hashes = batch.column(2).slice(first, len(name))
+                yield pa.RecordBatch.from_arrays([ids, hashes, *map(pa.array, columns)], names=["doc_id", "text_hash", "set", "n_shingles", "spare0", "spare1", *BITS])
 
-    schema = f"doc_id {kind}, set long, n_shingles long, spare0 long, spare1 long, " + ", ".join(f"{b} long" for b in BITS)
-    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(run, schema)
+    schema = f"doc_id {kind}, text_hash long, set long, n_shingles long, spare0 long, spare1 long, " + ", ".join(f"{b} long" for b in BITS)
+    return documents.select("doc_id", F.col("text").cast("string"), _text_hash()).mapInArrow(run, schema)
 
 
 def shared_signatures(documents: DataFrame) -> DataFrame:
@@ -85,8 +91,9 @@ def shared_signatures(documents: DataFrame) -> DataFrame:
 
 
 def _pairs(sets: Column) -> Column:
-    """All pairs of a short list, smaller name first."""
-    return F.flatten(F.transform(sets, lambda a: F.transform(F.filter(sets, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    """All pairs of a short list that are in different components, smaller name first."""
+    apart = lambda a: F.filter(sets, lambda b: (b["set"] > a["set"]) & (b["component"] != a["component"]))
+    return F.flatten(F.transform(sets, lambda a: F.transform(apart(a), lambda b: F.struct(a["set"].alias("a"), b["set"].alias("b")))))
 
 
 def similar(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataFrame:
@@ -97,13 +104,13 @@ def similar(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataFra
     apart = sum((F.bit_count(F.col(f"a_{b}").bitwiseXOR(F.col(f"b_{b}"))) for b in BITS), F.lit(0))
     pairs = pairs.where(apart * PERCENT <= (100 - PERCENT) * F.least("a_n_shingles", "b_n_shingles")).select("a", "b").checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    texts = names.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("id")).join(wanted, "set")
+    # A text is told by its hash, and of equal texts only that of the smallest doc_id is fetched.
+    texts = names.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("doc_id", "text_hash")).alias("id")).join(wanted, "set").select("set", F.xxhash64("id.doc_id", "id.text_hash").alias("id"))
     # A bitmap of fixed size leaves most other texts out; what passes by chance is dropped by the join.
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     words = texts.select(F.floor(slot / 32).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(32)).cast("int")).alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 32, dtype=np.int64)
     bits[np.asarray(words["word"].combine_chunks(), dtype=np.int64)] = np.asarray(words["bits"].combine_chunks(), dtype=np.int64)
-    kind = documents.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,8 +119,8 @@ def similar(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataFra
             packed = [zlib.compress(t.encode(), 1) for t in some.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([some.column(0), pa.array(packed, pa.binary())], names=["id", "packed"])
 
-    rows = documents.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("string"), F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
-    packed = rows.mapInArrow(pack, f"id {kind}, packed binary").join(texts, "id").select("set", "packed").dropDuplicates(["set"])
+    rows = documents.where("text is not null").select(F.xxhash64("doc_id", _text_hash()).alias("id"), F.col("text").cast("string"))
+    packed = rows.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))).mapInArrow(pack, "id long, packed binary").join(texts, "id").select("set", "packed").dropDuplicates(["set"])
     left, right = (packed.select(F.col("set").alias(c), F.col("packed").alias(f"text_{c}")) for c in "ab")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,13 +139,8 @@ def similar(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataFra
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id: the smallest doc_id that links lead to.
-
-    Every row gives one row. A text without words has no shingles and links to nothing; one with
-    fewer than five words is one shingle. Rows that repeat a doc_id are treated as documents of
-    their own that share the id. Other columns are ignored.
-    """
+def _components(documents: DataFrame) -> DataFrame:
+    """doc_id, text_hash, n_shingles and component of every row; rows without shingles have none."""
     spark = documents.sparkSession
     folder = new_folder(spark, "near_duplicates")
 
@@ -156,50 +158,60 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         spare.join(lost, "set", "left").select("set", *((F.col(f"spare{i}") - F.coalesce(F.col(str(i)), F.lit(0))).alias(f"left{i}") for i in (0, 1))), "left"
     )
 
-    found = shared.where(F.col("n") <= COMMON).select(band, F.explode(_pairs(F.col("sets"))).alias("p")).groupBy("p.a", "p.b", "band").agg(F.count("*").alias("n"))
-    for c in "ab":
-        own = left.select(F.col("set").alias(c), F.col("left0").alias(f"{c}0"), F.col("left1").alias(f"{c}1"))
-        found = found.join(own, c)
-    needed = F.when(F.col("band") == 0, F.greatest("a0", "b0")).otherwise(F.greatest("a1", "b1"))
-    candidates = kept(found.where(F.col("n") >= needed).groupBy("a", "b").agg(F.max("n").alias("n")), "candidates")
-
     # Sets that lose too many signatures: similar ones share at least "spare" of them, so each can
-    # still do without its spare - 1 most common ones. Compare the leader of each signature first.
+    # still do without its spare - 1 most common ones.
     few = left.where("left0 <= 0 or left1 <= 0").select("set", "left0", "left1").join(spare, "set")
     own = F.when(F.col("band") == 0, F.struct(F.col("left0").alias("left"), F.col("spare0").alias("spare"))).otherwise(F.struct(F.col("left1").alias("left"), F.col("spare1").alias("spare")))
     ranked = common.join(few, "set").withColumn("own", own).where("own.left <= 0")
     rarest = F.row_number().over(Window.partitionBy("set", "band").orderBy(F.desc("n"), "signature"))
-    hot = kept(ranked.withColumn("place", rarest).where("place >= own.spare").select("signature", "set"), "common")
-    leaders = hot.groupBy("signature").agg(F.min("set").alias("a"))
-    stars = hot.join(leaders, "signature").where("a <> set").groupBy("a", F.col("set").alias("b")).agg(F.count("*").alias("n"))
-
-    # The likeliest partner of each set first: most of the other pairs are then in one component.
-    pairs = kept(candidates.unionByName(stars).groupBy("a", "b").agg(F.max("n").alias("n")), "pairs")
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
-    links = kept(similar(best, documents, names), "links1")
-    groups = connected_components(links).checkpoint()
-
-    def apart(df: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pairs whose sets are in different components so far."""
-        for c in "ab":
-            df = df.join(groups.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}")), c, "left")
-        return df.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-
-    rest = apart(pairs.join(best, ["a", "b"], "left_anti").select("a", "b"), groups)
-    links = links.unionByName(kept(similar(rest, documents, names), "links2"))
-    groups = connected_components(links).checkpoint()
-
-    # Common signatures whose sets are still in several components: compare across components.
-    placed = hot.join(groups, F.col("set") == F.col("node"), "left").select("signature", "set", F.coalesce("component", "set").alias("component"))
-    mixed = placed.join(placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("signature"), "signature")
-    across = mixed.alias("l").join(mixed.alias("r"), "signature").where("l.component <> r.component and l.set < r.set").select(F.col("l.set").alias("a"), F.col("r.set").alias("b")).distinct()
-    across = across.join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(kept(similar(across, documents, names), "links3"))
-    groups = connected_components(links)
-
-    placed = names.join(groups, F.col("set") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "set").alias("component"))
-    placed = kept(placed, "placed")
-    first = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first"))
+    hot = ranked.withColumn("place", rarest).where("place >= own.spare").select("signature", "set", F.lit(True).alias("common"))
+    members = shared.where(F.col("n") <= COMMON).select("signature", F.explode("sets").alias("set"), F.lit(False).alias("common")).unionByName(hot)
+    members = kept(members.withColumn("component", F.col("set")), "members")
+
+    links = spark.createDataFrame([], "a long, b long")
+    compared, groups, turn = links, None, 0
+    while True:
+        leader = F.min(F.struct("component", "set")).alias("leader")
+        leaders = members.groupBy("signature").agg(leader, F.max("component").alias("last")).where("leader.component <> last").select("signature", "leader")
+        # Signatures within one component have nothing more to tell.
+        mixed = kept(members.join(leaders, "signature"), f"mixed{turn}")
+        members = mixed.drop("leader")
+        pairs = mixed.where("component <> leader.component").groupBy("component", F.col("leader.set").alias("x"), F.col("set").alias("y")).agg(F.count("*").alias("n"))
+        best = pairs.groupBy("component").agg(F.max_by(F.struct("x", "y"), F.struct("n", "x", "y")).alias("p"))
+        best = best.select(F.least("p.x", "p.y").alias("a"), F.greatest("p.x", "p.y").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
+        best = kept(best, f"best{turn}")
+        found = kept(similar(best, documents, names), f"links{turn}")
+        if found.isEmpty():
+            break
+        links, compared, turn = links.unionByName(found), compared.unionByName(best), turn + 1
+        groups = kept(connected_components(links), f"groups{turn}")
+        members = mixed.select("signature", "set", "common").join(groups, F.col("set") == F.col("node"), "left").select("signature", "set", "common", F.coalesce("component", "set").alias("component"))
+
+    # What is left shares signatures across components. Pairs need as many as the margins promise.
+    members = members.withColumn("band", band)
+    here = members.where("not common").groupBy("signature", "band").agg(F.collect_list(F.struct("set", "component")).alias("sets"))
+    one_of = here.select("band", F.explode(_pairs(F.col("sets"))).alias("p")).groupBy("p.a", "p.b", "band").agg(F.count("*").alias("n"))
+    for c in "ab":
+        own = left.select(F.col("set").alias(c), F.col("left0").alias(f"{c}0"), F.col("left1").alias(f"{c}1"))
+        one_of = one_of.join(own, c)
+    needed = F.when(F.col("band") == 0, F.greatest("a0", "b0")).otherwise(F.greatest("a1", "b1"))
+    hot = members.where("common")
+    across = hot.alias("l").join(hot.alias("r"), "signature").where("l.component <> r.component and l.set < r.set").select(F.col("l.set").alias("a"), F.col("r.set").alias("b"))
+    rest = one_of.where(F.col("n") >= needed).select("a", "b").unionByName(across).distinct().join(compared.unionByName(best), ["a", "b"], "left_anti")
+    groups = connected_components(links.unionByName(kept(similar(rest, documents, names), "links")))
+    placed = names.join(groups, F.col("set") == F.col("node"), "left")
+    return kept(placed.select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("component")), "placed")
+
+
+def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id: the smallest doc_id that links lead to.
+
+    Every row gives one row. A text without words has no shingles and links to nothing; one with
+    fewer than five words is one shingle. Rows that repeat a doc_id, or have none, are documents of
+    their own. Other columns are ignored.
+    """
+    placed = _components(documents)
+    first = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
     joined = placed.join(first, "component", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
 
@@ -207,9 +219,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without those that links lead from to a smaller doc_id; all columns stay.
 
-    Of rows that repeat a doc_id one stays; rows without doc_id all stay.
+    Of rows that are equal in doc_id and text one stays; rows that only share a doc_id are told
+    apart by their text. Rows without doc_id all stay.
     """
-    groups = near_duplicate_groups(documents)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    known = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(documents.where("doc_id is null")).select(*documents.columns)
+    placed = _components(documents).where("doc_id is not null")
+    first = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select("k.*")
+    alone = placed.where("component is null").select("doc_id", "text_hash")
+    stay = first.unionByName(alone).distinct().select(F.col("doc_id").alias("k1"), F.col("text_hash").alias("k2"))
+    # Whole rows travel as one column, so no name of theirs can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("k1"), _text_hash().alias("k2"))
+    known = rows.join(stay, ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"])
+    return known.unionByName(rows.where("k1 is null").select("k1", "k2", "row")).select("row.*")
