@@ -96,13 +96,18 @@ def _pairs(sets: Column) -> Column:
     return F.flatten(F.transform(sets, lambda a: F.transform(apart(a), lambda b: F.struct(a["set"].alias("a"), b["set"].alias("b")))))
 
 
+def _close(a: str, b: str) -> Column:
+    """Whether the parity bits leave it open that two sets are similar; a and b stand before the columns."""
+    apart = sum((F.bit_count(F.col(a + bits).bitwiseXOR(F.col(b + bits))) for bits in BITS), F.lit(0))
+    return apart * PERCENT <= (100 - PERCENT) * F.least(a + "n_shingles", b + "n_shingles")
+
+
 def similar(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataFrame:
     """The pairs (a, b) of set names whose shingles overlap by PERCENT or more."""
     known = names.where("n_shingles > 0").select("set", "n_shingles", *BITS).dropDuplicates(["set"])
     for c in "ab":
         pairs = pairs.join(known.select(F.col("set").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n_shingles", *BITS))), c)
-    apart = sum((F.bit_count(F.col(f"a_{b}").bitwiseXOR(F.col(f"b_{b}"))) for b in BITS), F.lit(0))
-    pairs = pairs.where(apart * PERCENT <= (100 - PERCENT) * F.least("a_n_shingles", "b_n_shingles")).select("a", "b").checkpoint()
+    pairs = pairs.where(_close("a_", "b_")).select("a", "b").checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     # A text is told by its hash, and of equal texts only that of the smallest doc_id is fetched.
     texts = names.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("doc_id", "text_hash")).alias("id")).join(wanted, "set").select("set", F.xxhash64("id.doc_id", "id.text_hash").alias("id"))
@@ -195,8 +200,10 @@ def _components(documents: DataFrame) -> DataFrame:
         own = left.select(F.col("set").alias(c), F.col("left0").alias(f"{c}0"), F.col("left1").alias(f"{c}1"))
         one_of = one_of.join(own, c)
     needed = F.when(F.col("band") == 0, F.greatest("a0", "b0")).otherwise(F.greatest("a1", "b1"))
-    hot = members.where("common")
-    across = hot.alias("l").join(hot.alias("r"), "signature").where("l.component <> r.component and l.set < r.set").select(F.col("l.set").alias("a"), F.col("r.set").alias("b"))
+    # Bits are compared within the join, so that it gives only pairs that may be similar.
+    known = names.where("n_shingles > 0").select("set", "n_shingles", *BITS).dropDuplicates(["set"])
+    hot = members.where("common").join(known, "set")
+    across = hot.alias("l").join(hot.alias("r"), "signature").where(F.expr("l.component <> r.component and l.set < r.set") & _close("l.", "r.")).select(F.col("l.set").alias("a"), F.col("r.set").alias("b"))
     rest = one_of.where(F.col("n") >= needed).select("a", "b").unionByName(across).distinct().join(compared.unionByName(best), ["a", "b"], "left_anti")
     groups = connected_components(links.unionByName(kept(similar(rest, documents, names), "links")))
     placed = names.join(groups, F.col("set") == F.col("node"), "left")
