@@ -58,7 +58,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written as token files and read back by key, with a checksum of their ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = _table(spark, folder, "documents")
-    return token_store.read_tokens(token_store.write_tokens(documents, tokenizer, END_ID), documents, END_ID)
+    return token_store.read_tokens(token_store.write_tokens(documents, tokenizer, END_ID), documents)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

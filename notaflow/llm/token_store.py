@@ -1,10 +1,11 @@
 """Token ids in binary shard files with constant-time access by document key.
 
 A shard holds the ids of a range of keys back to back, then an index: a minimal perfect hash of
-its keys gives each key one slot, and the slot stores the key's fingerprint and the offset and
-number of its ids. A reader needs two small reads for any document. Layout, all little-endian:
+its keys gives each key one slot, and the slot stores the key's fingerprint, the offset of its ids
+and where its documents stand in the list of lengths. A reader needs two small reads for any
+document. Layout, all little-endian:
 
-    ids (2 bytes each, or 4 for large vocabularies) | levels of the hash | slots | footer
+    ids (2 bytes each, or 4 for large vocabularies) | levels of the hash | slots | lengths | footer
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,10 @@ from tokenizers import Tokenizer
 from notaflow.llm.files import Inputs, Output, new_folder
 from notaflow.llm.words import hash_spans, mix, text_slices, word_spans
 
-SLOT = np.dtype([("fingerprint", "<u4"), ("count", "<u4"), ("offset", "<u8"), ("length", "<u8")])
-FOOTER = np.dtype([("ids", "<u8"), ("width", "<u4"), ("levels", "<u4"), ("keys", "<u8"), ("bits", "<u8")])
+SLOT = np.dtype([("fingerprint", "<u4"), ("count", "<u4"), ("offset", "<u8"), ("document", "<u8")])
+FOOTER = np.dtype([("ids", "<u8"), ("width", "<u4"), ("levels", "<u4"), ("keys", "<u8"), ("documents", "<u8"), ("bits", "<u8")])
 SHARD_DOCUMENTS = 20_000
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 
 
 def _slots_at(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -62,40 +64,51 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 class WordTokens:
-    """Encodes texts word by word: no token of this kind of tokenizer reaches over white space.
+    """Encodes texts word by word, for tokenizers whose tokens never hold white space.
 
-    The library encodes each distinct word once for as long as it stays in the cache.
+    The library encodes each distinct word once for as long as its ids are remembered.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.library = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, np.ndarray] = {}
+        if self.library.encode(" \t\n\v\f\r", add_special_tokens=False).ids:
+            raise ValueError(f"{tokenizer_file} has tokens for white space, so words cannot be encoded alone")
+        self.forget()
 
-    def learn(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words[at : at + 20_000]
-            coded = self.library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, dtype=np.uint32)) for w, c in zip(part, coded))
+    def forget(self) -> None:
+        self.words = np.zeros(0, np.uint64)  # sorted hashes
+        self.first, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)  # each word's part of the ids
+        self.ids = np.zeros(0, np.uint32)
 
-    def encode(self, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
-        """Ids of each text, followed by the end id."""
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        coded = []
+        for at in range(0, len(words), 20_000):
+            coded += [c.ids for c in self.library.encode_batch_fast(words[at : at + 20_000], add_special_tokens=False)]
+        length = np.fromiter(map(len, coded), np.int64, len(coded))
+        first = len(self.ids) + np.cumsum(length) - length
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(length.sum()))])
+        every = np.concatenate([self.words, hashes])
+        order = np.argsort(every, kind="stable")
+        self.words = every[order]
+        self.first, self.length = np.concatenate([self.first, first])[order], np.concatenate([self.length, length])[order]
+
+    def encode(self, texts: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts all ids, with the end id behind each text, and the texts' lengths."""
         for _, data, offsets in text_slices(texts):
             starts, ends, bounds = word_spans(data, offsets)
-            _, first, which = np.unique(hash_spans(data, starts, ends, lower=False), return_index=True, return_inverse=True)
+            hashes, one, which = np.unique(hash_spans(data, starts, ends, lower=False), return_index=True, return_inverse=True)
+            if len(self.words) > CACHE_WORDS:
+                self.forget()
+            new = ~np.isin(hashes, self.words, assume_unique=True)
             raw = data.tobytes()
-            words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            if len(self.known) > CACHE_WORDS:
-                self.known = {}
-            self.learn([w for w in words if w not in self.known])
-            ids = [self.known[w] for w in words]
-            size = np.array([len(i) for i in ids], dtype=np.int64)
-            flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
-            base, length = np.cumsum(size) - size, size[which]
-            stop = np.concatenate([[0], np.cumsum(length)]).astype(np.int64)
-            tokens = flat[np.arange(stop[-1]) + np.repeat(base[which] - stop[:-1], length)]
-            for a, b in zip(stop[bounds[:-1]], stop[bounds[1:]]):
-                yield np.append(tokens[a:b], np.uint32(end))
+            self.learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[one[new]].tolist(), ends[one[new]].tolist())])
+            place = np.searchsorted(self.words, hashes)
+            length, first = self.length[place][which], self.first[place][which]
+            stop = np.concatenate([[0], np.cumsum(length)])
+            tokens = self.ids[np.arange(stop[-1]) + np.repeat(first - stop[:-1], length)]
+            text_stop = stop[bounds[1:]]
+            yield np.insert(tokens, text_stop, end), np.diff(text_stop, prepend=0) + 1
 
 
 @lru_cache(maxsize=2)
@@ -125,23 +138,23 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end: int, folder: st
                 part = batch.slice(at, 1000)
                 out = out or Output(folder + "/shards", ".ids")
                 keys.append(np.asarray(part.column(0)))
-                for ids in coder.encode(part.column(1), end):
+                for ids, lengths in coder.encode(part.column(1), end):
                     out.write(ids.astype("<u4" if wide else "<u2").tobytes())
-                    sizes.append(len(ids))
+                    sizes.append(lengths)
         if not out:
             return
-        every, length = np.concatenate(keys), np.array(sizes, dtype=np.uint64)
+        every, length = np.concatenate(keys), np.concatenate(sizes).astype(np.uint64)
         offset = np.cumsum(length) - length
         distinct, first, count = np.unique(every, return_index=True, return_counts=True)
         levels = build_hash(distinct)
         slots = np.zeros(len(distinct), SLOT)
         at = find_slots(levels, distinct)
         slots["fingerprint"][at], slots["count"][at], slots["offset"][at] = fingerprints(distinct), count, offset[first]
-        slots["length"][at] = np.add.reduceat(length, first)
+        slots["document"][at] = first
         sizes_of_levels = np.array([len(b) for b in levels], "<u8")
         bits = b"".join(np.packbits(b, bitorder="little").tobytes() for b in levels)
-        footer = np.array([(int(length.sum()), 4 if wide else 2, len(levels), len(distinct), len(bits))], FOOTER)
-        out.write(bits + sizes_of_levels.tobytes() + slots.tobytes() + footer.tobytes())
+        footer = np.array([(int(length.sum()), 4 if wide else 2, len(levels), len(distinct), len(length), len(bits))], FOOTER)
+        out.write(bits + sizes_of_levels.tobytes() + slots.tobytes() + length.astype("<u4").tobytes() + footer.tobytes())
         out.stream.close()
         yield pa.RecordBatch.from_pydict({"path": [out.path], "first_key": [int(every[0])], "last_key": [int(every[-1])], "tokens": [int(length.sum())]})
 
@@ -158,9 +171,11 @@ class Shard:
         self.path, self.inputs = path, Inputs()
         end = self.inputs.open(path).size() - FOOTER.itemsize
         self.footer = np.frombuffer(self.inputs.read(path, end, FOOTER.itemsize), FOOTER)[0]
-        keys, levels, bits = (int(self.footer[c]) for c in ("keys", "levels", "bits"))
-        index = self.inputs.read(path, end - keys * SLOT.itemsize - 8 * levels - bits, keys * SLOT.itemsize + 8 * levels + bits)
+        keys, documents, levels, bits = (int(self.footer[c]) for c in ("keys", "documents", "levels", "bits"))
+        size = bits + 8 * levels + keys * SLOT.itemsize + 4 * documents
+        index = self.inputs.read(path, end - size, size)
         self.slots = np.frombuffer(index, SLOT, keys, bits + 8 * levels)
+        self.lengths = np.frombuffer(index, "<u4", documents, size - 4 * documents).astype(np.int64)
         self.levels, at = [], 0
         for size in np.frombuffer(index, "<u8", levels, bits).tolist():
             self.levels.append(np.unpackbits(np.frombuffer(index, np.uint8, -(-size // 8), at), count=size, bitorder="little").astype(bool))
@@ -172,36 +187,40 @@ class Shard:
         slots = self.slots[np.maximum(at, 0)]
         return slots, (at >= 0) & (slots["fingerprint"] == fingerprints(keys))
 
-    def ids(self, offset: int, length: int) -> np.ndarray:
-        width = int(self.footer["width"])
-        return np.frombuffer(self.inputs.read(self.path, offset * width, length * width), f"<u{width}").astype("<u4")
+    def documents(self, slot: np.void) -> Iterator[tuple[int, np.ndarray]]:
+        """Offset and ids of each document of an index entry."""
+        offset, width = int(slot["offset"]), int(self.footer["width"])
+        for length in self.lengths[int(slot["document"]) :][: int(slot["count"])].tolist():
+            yield offset, np.frombuffer(self.inputs.read(self.path, offset * width, length * width), f"<u{width}").astype("<u4")
+            offset += length
 
 
-def read_tokens(shards: DataFrame, keys: DataFrame, end: int) -> DataFrame:
+def read_tokens(shards: DataFrame, keys: DataFrame) -> DataFrame:
     """Look up keys in the shards: doc_id, start (position among all ids), n_tokens, ids_crc32.
 
     Each distinct key gives one row per document stored under it; unknown keys give none.
     """
     listed = sorted(shards.select("first_key", "last_key", "path", "start").collect())  # one row per shard
-    wanted = keys.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct().repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    first, last = (np.array([s[c] for s in listed], dtype=np.int64) for c in ("first_key", "last_key"))
+    wanted = keys.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
+    wanted = wanted.repartitionByRange(max(1, len(listed)), "doc_id").sortWithinPartitions("doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             every = np.asarray(batch.column(0))
-            for first, last, path, start in listed:
-                asked = every[(every >= first) & (every <= last)]
-                if not len(asked):
-                    continue
+            for at in range(np.searchsorted(last, every[0]), np.searchsorted(first, every[-1], "right")):
+                asked = every[(every >= first[at]) & (every <= last[at])]
+                path, start = listed[at].path, listed[at].start
                 shard = shard if shard and shard.path == path else Shard(path)
                 slots, held = shard.find(asked)
-                out = []
-                for key, slot in zip(asked[held].tolist(), slots[held]):
-                    ids, at = shard.ids(int(slot["offset"]), int(slot["length"])), 0
-                    stops = np.flatnonzero(ids == end) + 1 if slot["count"] > 1 else [len(ids)]
-                    for stop in stops:
-                        out.append((key, start + int(slot["offset"]) + at, int(stop) - at, zlib.crc32(ids[at:stop].tobytes())))
-                        at = int(stop)
+                out = [
+                    (key, start + offset, len(ids), zlib.crc32(ids.tobytes()))
+                    for key, slot in zip(asked[held].tolist(), slots[held])
+                    for offset, ids in shard.documents(slot)
+                ]
                 columns = zip(*out) if out else ([],) * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
