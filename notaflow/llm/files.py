@@ -8,10 +8,11 @@ the names that a finished job returns are ever read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from notaflow.session import work_path
 
@@ -21,6 +22,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return work_path(spark, purpose, uuid.uuid4().hex)
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def table_keeper(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that writes a table under the folder and returns it as read from there.
+
+    What was shuffled for the table is freed once it is written, so a job of many steps holds the
+    shuffle files of one step at a time.
+    """
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        before = spark.conf.get(FREE_SHUFFLES)
+        spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(FREE_SHUFFLES, before)
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return kept
+
+
 class Output:
     """A new binary file that knows its length so far."""
 

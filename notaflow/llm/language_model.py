@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notaflow.llm import vocabulary
-from notaflow.llm.files import Inputs, Output, new_folder
+from notaflow.llm.files import Inputs, Output, new_folder, table_keeper
 from notaflow.llm.folds import in_fold
 from notaflow.llm.words import hashed_words, mix, text_slices
 
@@ -251,10 +251,7 @@ def language_model_scores(documents: DataFrame, folds: int = 7, fold: int = 2) -
     """
     spark = documents.sparkSession
     folder = new_folder(spark, "language_model")
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    kept = table_keeper(spark, folder)
 
     blocks = kept(text_blocks(documents, ~in_fold("doc_id", folds, fold), f"{folder}/texts"), "blocks")
     n_blocks, size, n = blocks.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_train"), F.lit(0))).first()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notaflow.llm.components import connected_components
-from notaflow.llm.files import new_folder
+from notaflow.llm.files import new_folder, table_keeper
 from notaflow.llm.part_enum import signatures
 from notaflow.llm.words import hashed_words, mix, shingle_sets, text_slices
 
@@ -147,11 +147,7 @@ def similar(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataFra
 def _components(documents: DataFrame) -> DataFrame:
     """doc_id, text_hash, n_shingles and component of every row; rows without shingles have none."""
     spark = documents.sparkSession
-    folder = new_folder(spark, "near_duplicates")
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    kept = table_keeper(spark, new_folder(spark, "near_duplicates"))
 
     names = kept(shingle_names(documents), "names")
     shared = kept(shared_signatures(documents), "signatures")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notaflow.llm import vocabulary
-from notaflow.llm.files import new_folder
+from notaflow.llm.files import new_folder, table_keeper
 from notaflow.llm.words import distinct, hashed_words, text_slices
 
 K1, B = 1.2, 0.75
@@ -129,11 +129,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     spark = documents.sparkSession
     documents = documents.where("doc_id is not null")
-    folder = new_folder(spark, "search")
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    kept = table_keeper(spark, new_folder(spark, "search"))
 
     shards = kept(index_shards(documents), "shards")
     sizes = shards.agg(
