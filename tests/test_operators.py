@@ -180,6 +180,61 @@ def test_workbook_scan_reads_by_header_and_na_tokens(spark, tmp_path):
     assert bag(got) == [(1, 2, 101, None, "0012", "iunie_2025"), (1, 4, 102, " N/A ", "0034", "iunie_2025")]
 
 
+def test_large_sheet_is_parsed_by_several_tasks_with_equal_rows(spark, tmp_path):
+    from notaflow.sources.workbooks import HEADER_TO_COLUMN, cut_sheet, parse_part
+
+    # Made-up rows; "N/A" and "Clasa" are shared strings.
+    headers = ["Cod unic candidat", "Unitate (SIIIR)", "Clasa"]
+    headers += [h for h in HEADER_TO_COLUMN if h not in headers]
+    rows = [(n, [n * 7919 % 1_000_003, f"{n:04d}{hash((n,)) % 10**12}", ("N/A", "Clasa", "B &amp; C", None)[n % 4]]) for n in range(2, 60_000) if n % 5]
+    content = _tiny_xlsx([(1, headers), *rows])
+    expected = [(n, str(c), u, {"N/A": None, "B &amp; C": "B & C"}.get(k, k)) for n, (c, u, k) in rows]
+
+    def parsed(data: bytes, part_bytes: int) -> list:
+        out = []
+        for part in cut_sheet(data, part_bytes):
+            for b in parse_part("a.xlsx", part["header"], part["rows_before"], part["xml"], part["strings"]):
+                out += zip(b["row_no"], b["cod_unic_candidat"], b["unitate_siiir"], b["clasa"])
+        return out
+
+    assert len(list(cut_sheet(content, 1 << 20))) > 3
+    for size in (1 << 30, 1 << 20, 100_003):
+        assert parsed(content, size) == expected
+
+    (tmp_path / "a.xlsx").write_bytes(content)
+    wb = golden_sources(spark)[0].where("workbook_id = 1").withColumn("path", F.lit("a.xlsx"))
+    got = scan_workbooks(spark, wb, str(tmp_path), part_bytes=1 << 20).select("row_no", F.col("cod_unic_candidat").cast("string"), "unitate_siiir", "clasa", F.spark_partition_id()).collect()
+    assert sorted(tuple(r)[:4] for r in got) == expected
+    assert len({r[4] for r in got}) > 1
+
+
+def test_sheets_are_cut_whatever_their_form():
+    from notaflow.sources.workbooks import HEADER_TO_COLUMN, cut_sheet, parse_part
+
+    headers = list(HEADER_TO_COLUMN)
+    cell = '<x:c t="inlineStr"><x:is><x:t>{}</x:t></x:is></x:c>'.format
+    # Made-up rows: some without a number, an empty one, a prefix on every name, and elements behind the rows.
+    rows = ["<x:row>" + "".join(map(cell, headers)) + "</x:row>", "<x:row/>"]
+    rows += [f"<x:row{' r = ' + repr(str(3 * n)) if n % 3 == 0 else ''}>{cell(f'v{n}')}</x:row>" for n in range(3, 40)]
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    sheet = f'<x:worksheet xmlns:x="{main}"><x:sheetData>{"".join(rows)}</x:sheetData><x:rowBreaks count="0"/></x:worksheet>'
+    expected, number = [], 2
+    for n in range(3, 40):
+        number = 3 * n if n % 3 == 0 else number + 1
+        expected.append((number, f"v{n}"))
+    for text in (sheet.encode(), ('<?xml version="1.0" encoding="UTF-16"?>' + sheet).encode("utf-16")):
+        buf = io.BytesIO(_tiny_xlsx([]))
+        with zipfile.ZipFile(buf) as old, zipfile.ZipFile(out := io.BytesIO(), "w") as new:
+            for name in old.namelist():
+                new.writestr(name, text if name.endswith("data.xml") else old.read(name))
+        for size in (1, 50, 700, 1 << 20):
+            found = []
+            for part in cut_sheet(out.getvalue(), size):
+                for b in parse_part("a.xlsx", part["header"], part["rows_before"], part["xml"], part["strings"], chunk_size=64):
+                    found += zip(b["row_no"], b[HEADER_TO_COLUMN[headers[0]]])
+            assert found == expected, size
+
+
 def test_load_refuses_raw_rows_it_cannot_accept(spark, data_dir):
     from notaflow.jobs.inputs import RawRowsRejected, load
 
