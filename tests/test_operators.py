@@ -235,6 +235,27 @@ def test_sheets_are_cut_whatever_their_form():
             assert found == expected, size
 
 
+def test_a_large_workbook_is_never_read_whole():
+    from notaflow.sources.workbooks import cut_sheet
+
+    class Watched(io.BytesIO):
+        largest = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.largest = max(self.largest, len(data))
+            return data
+
+    # Made-up rows whose codes compress badly.
+    content = _tiny_xlsx([(1, ["Cod unic candidat"]), *((n, [str(hash((n, "code")) ** 3)]) for n in range(2, 60_000))])
+    with zipfile.ZipFile(io.BytesIO(content)) as stored, zipfile.ZipFile(packed := Watched(), "w", zipfile.ZIP_DEFLATED) as zf:
+        for name in stored.namelist():
+            zf.writestr(name, stored.read(name))
+    parts = list(cut_sheet(packed, 1 << 18))
+    assert len(parts) > 10
+    assert 0 < packed.largest < len(packed.getvalue()) / 2
+
+
 def test_load_refuses_raw_rows_it_cannot_accept(spark, data_dir):
     from notaflow.jobs.inputs import RawRowsRejected, load
 
