@@ -43,6 +43,28 @@ def test_ids_do_not_depend_on_partitioning(spark, data_dir, parts):
         assert ids == list(range(1, len(ids) + 1)), name
 
 
+def test_ids_follow_positions_without_moving_rows(spark):
+    from notaflow.operators.keys import number_rows
+
+    spread = [0, 1, 63, 64, 511, 512, 513, (3 << 40) + 2, (3 << 40) + 3, (1 << 62) + 575]
+    for positions in (spread, [*range(2, 4000), *spread[7:]], [5, 5, 9]):
+        rows = spark.createDataFrame([(p, f"r{p}") for p in positions], "_ord long, name string").repartition(3, "name")
+        numbered = number_rows(rows, "id")
+        assert [(r.id, r._ord) for r in numbered.orderBy("id").collect()] == list(enumerate(sorted(positions), start=1))
+        if len(positions) > 100:  # only repeated positions need the rows sorted
+            assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_candidates_keep_their_first_row_when_positions_repeat(spark):
+    from notaflow.operators.keys import first_rows_in_place
+
+    rows = [(1, 7, "a"), (1, 9, "b"), (2, 8, "c"), (2, 12, "d"), (None, 11, "e"), (None, 13, "f")]
+    df = spark.createDataFrame(rows, "k long, _ord long, v string")
+    assert bag(first_rows_in_place(df, "k").select("v")) == [("a",), ("c",), ("e",)]
+    tied = df.unionByName(spark.createDataFrame([(3, 7, "g"), (3, 7, "g")], df.schema))
+    assert bag(first_rows_in_place(tied, "k").select("v")) == [("a",), ("c",), ("e",), ("g",)]
+
+
 def test_blank_school_code_is_refused_and_old_version_stays(spark, tmp_path):
     root = str(tmp_path / "published")
     version, _ = publish(spark, _clean(spark), root)
