@@ -96,3 +96,13 @@ def test_quarantine_accounts_for_every_row(spark, data_dir):
     ids = sorted(r.exam_result_id for r in rows if r.exam_result_id)
     assert ids == list(range(1, len(ids) + 1))
     assert len(rows) == sum(spark.read.parquet(f"{folder}/{t}.parquet").count() for t in ("exam_rows", "resit_rows"))
+
+
+def test_stored_clean_rows_are_not_written_again(spark, folder, tmp_path, monkeypatch):
+    from notaflow.jobs import inputs
+    from notaflow.sinks import publish
+
+    clean = inputs.clean(spark, folder)
+    monkeypatch.setattr(publish, "write_clean_rows", None)
+    _, tables = publish.publish(spark, clean, str(tmp_path / "published"), stored=True)
+    assert tables.exam_results.count() == clean.count()
