@@ -12,6 +12,8 @@ more than one partial row per key and value from each map task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -214,11 +216,13 @@ def candidates_per_school_session(clean: DataFrame) -> DataFrame:
 
 
 def approx_distinct_candidates_by_school(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per school code: HyperLogLog++ estimate of distinct candidates (relative sd ``rsd``),
-    merged from per-task sketches, so a hot school costs one sketch per task."""
-    return clean.groupBy("unitate_siiir").agg(
-        F.approx_count_distinct("cod_unic_candidat", rsd).cast("double").alias("approx_candidates")
-    ).withColumnRenamed("unitate_siiir", "siiir_code")
+    """Per school code: HyperLogLog estimate of distinct candidates (relative sd ``rsd``), merged
+    from per-task sketches, so a hot school costs one sketch per task. A sketch grows with what it
+    counts, so many small schools take little memory."""
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two
+    return clean.groupBy(F.col("unitate_siiir").alias("siiir_code")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("cod_unic_candidat", registers)).cast("double").alias("approx_candidates")
+    )
 
 
 
