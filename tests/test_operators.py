@@ -298,6 +298,19 @@ def test_session_split_reads_only_one_session(spark, tmp_path):
     assert bag(read_all(spark, path)) == bag(t.exam_results)
 
 
+def test_rows_are_split_into_folders_without_a_sort(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from notaflow.sinks.partitioned import OPEN_FILES_CONF, write_by_session
+
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (written.append(int(spark.conf.get(OPEN_FILES_CONF))), write(self, path)))
+    before = spark.conf.get(OPEN_FILES_CONF)
+    write_by_session(build_tables(_clean(spark)).exam_results, str(tmp_path / "by_session"))
+    assert len(written) == 1 and written[0] > 7  # a file for each workbook
+    assert spark.conf.get(OPEN_FILES_CONF) == before
+
+
 @pytest.mark.parametrize("dialect", ["sqlite", "oracle"])
 def test_script_parts_concatenate_in_load_order(spark, tmp_path, dialect):
     from pathlib import Path
