@@ -311,6 +311,12 @@ def test_rows_are_split_into_folders_without_a_sort(spark, tmp_path, monkeypatch
     assert spark.conf.get(OPEN_FILES_CONF) == before
 
 
+def test_rows_reach_their_batch_before_they_are_gathered(spark):
+    results = build_tables(_clean(spark)).exam_results.localCheckpoint()
+    plan = insert_batches(results, "exam_results", "exam_result_id", "oracle")._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(batch")
+
+
 @pytest.mark.parametrize("dialect", ["sqlite", "oracle"])
 def test_script_parts_concatenate_in_load_order(spark, tmp_path, dialect):
     from pathlib import Path
