@@ -317,6 +317,25 @@ def test_rows_reach_their_batch_before_they_are_gathered(spark):
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(batch")
 
 
+def test_script_parts_are_not_bound_to_the_number_of_cores(spark, tmp_path):
+    from notaflow.plans.export import write_script
+
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(3 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    statements = spark.range(1000).select(F.lit(1).alias("section"), F.col("id").alias("batch"), F.col("id").cast("string").alias("statement"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        write_script(statements, str(tmp_path / "script"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    parts = sorted((tmp_path / "script").glob("part-*"))
+    assert len(parts) > cores
+    assert "".join(p.read_text() for p in parts).split() == [str(i) for i in range(1000)]
+
+
 @pytest.mark.parametrize("dialect", ["sqlite", "oracle"])
 def test_script_parts_concatenate_in_load_order(spark, tmp_path, dialect):
     from pathlib import Path
