@@ -75,6 +75,22 @@ def test_compared_versions_list_each_difference(spark, folder):
     assert changes.compare_versions(t, t).isEmpty()
 
 
+def test_comparing_moves_whole_rows_only_where_values_differ(spark, folder, capsys):
+    t = inputs.tables(spark, folder)
+    results = t.exam_results.where("exam_result_id < 9").withColumns({"subject_ea_id": F.lit(1), "grade_ea": F.lit(7.0), "grade_eb": F.lit(None).cast("double")})
+    renumbered = results.withColumn("subject_ea_id", F.when(F.col("exam_result_id") < 5, F.lit(2)).otherwise(F.lit(1)))
+    moved = F.col("exam_result_id").isin(4, 5)
+    regraded = renumbered.withColumns({"grade_ea": F.when(~moved, F.col("grade_ea")), "grade_eb": F.when(moved, F.lit(7.0))})
+    old, new, other = (Tables(t.schools, t.specializations, t.exam_subjects, t.candidates, r) for r in (results, renumbered, regraded))
+    found = changes.compare_versions(old, new)
+    assert {(r.id, *r.changed_columns) for r in found.collect()} == {(n, "subject_ea_id") for n in range(1, 5)}
+    capsys.readouterr()
+    found.explain()
+    assert "final_average" not in capsys.readouterr().out
+    found = {(r.id, *r.changed_columns) for r in changes.compare_versions(old, other).collect()}
+    assert found == {(n, "subject_ea_id") for n in (1, 2, 3)} | {(4, "grade_ea", "grade_eb", "subject_ea_id"), (5, "grade_ea", "grade_eb")}
+
+
 def test_merged_spellings_keep_every_use(spark, folder):
     t = inputs.tables(spark, folder)
     left = reports.merge_spelling_variants(spark, folder).collect()
