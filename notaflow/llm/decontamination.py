@@ -18,11 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notaflow.llm.files import new_folder, table_keeper
 from notaflow.llm.words import hashed_words, text_slices
-from notaflow.session import shared_dir
 
 HALF = 16  # words; a passage is two neighbouring halves
 FEATURES = 1 << 13  # hashed words
+HALVES_AT_ONCE = 1024  # summed together: few enough for the processor's cache
 LATENT = 64
 STRIPES = 16  # parts of a matrix that are summed apart from each other
 BRANCHES = 32  # groups of tasks whose matrices are summed first
@@ -39,12 +40,25 @@ def halves(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return bounds[row] + HALF * (np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)), row
 
 
+def half_sums(table: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the table's rows that each half passage lists in ``rows``, from ``first`` on."""
+    stop = np.append(first[1:], len(rows))
+    table = np.concatenate([table, np.zeros((1, table.shape[1]), table.dtype)])  # the last row fills short halves
+    sums = np.zeros((len(first), table.shape[1]), table.dtype)
+    for a in range(0, len(first), HALVES_AT_ONCE):
+        some = slice(a, a + HALVES_AT_ONCE)
+        for k in range(HALF):
+            at = first[some] + k
+            sums[some] += table.take(np.where(at < stop[some], rows[np.minimum(at, len(rows) - 1)], len(table) - 1), axis=0)
+    return sums
+
+
 def passage_vectors(table: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors of all overlapping passages, their first words and their rows."""
     first, row = halves(words, bounds)
     if not len(first):
         return np.zeros((0, table.shape[1]), np.float32), first, row
-    total = np.add.reduceat(table[(words % np.uint64(FEATURES)).astype(np.int64)], first, axis=0)
+    total = half_sums(table, (words % np.uint64(FEATURES)).astype(np.int64), first)
     same = np.flatnonzero(row[1:] == row[:-1])
     total[same] += total[same + 1]
     alone = np.ones(len(row), dtype=bool)  # the last half of a longer row is in the passage before
@@ -54,10 +68,30 @@ def passage_vectors(table: np.ndarray, words: np.ndarray, bounds: np.ndarray) ->
     return total / np.maximum(np.sqrt(np.einsum("ij,ij->i", total, total)), 1e-9)[:, None], first, row
 
 
+def passage_words(documents: DataFrame) -> DataFrame:
+    """The hashed words of all half passages: how many distinct ones each holds, these, and their counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                words, bounds = hashed_words(data, offsets)
+                first, _ = halves(words, bounds)
+                passage = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
+                cells, counts = np.unique(passage * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64), return_counts=True)
+                passage, feature = np.divmod(cells, FEATURES)
+                columns = (np.bincount(passage).astype(np.uint8), feature.astype(np.uint16), counts.astype(np.uint8))
+                yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["held", "features", "counts"])
+
+    return documents.select(F.col("text").cast("string")).mapInArrow(run, "held binary, features binary, counts binary")
+
+
 def latent_words(documents: DataFrame, seed: int = 11) -> np.ndarray:
     """Latent vector of each hashed word, weighted by its inverse passage frequency."""
+    spark = documents.sparkSession
+    # Texts are cut into words once, for all three sums over them.
+    passages = table_keeper(spark, new_folder(spark, "decontamination"))(passage_words(documents), "passages")
     # Each task returns a matrix, so there are a few tasks per core, whatever the number of files.
-    texts = documents.select(F.col("text").cast("string")).coalesce(2 * documents.sparkSession.sparkContext.defaultParallelism)
+    passages = passages.coalesce(2 * spark.sparkContext.defaultParallelism)
 
     def summed(weights: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
         """Over all passages: how many hold a word, or their products with themselves and a basis."""
@@ -65,15 +99,12 @@ def latent_words(documents: DataFrame, seed: int = 11) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((1 if basis is None else basis.shape[1], FEATURES))
             for batch in batches:
-                for _, data, offsets in text_slices(batch.column(0)):
-                    words, bounds = hashed_words(data, offsets)
-                    first, _ = halves(words, bounds)
-                    passage = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
-                    cells, counts = np.unique(passage * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64), return_counts=True)
-                    passage, feature = np.divmod(cells, FEATURES)
+                for row in zip(*(column.to_pylist() for column in batch.columns)):
+                    held, feature, counts = (np.frombuffer(c, t) for c, t in zip(row, (np.uint8, np.uint16, np.uint8)))
+                    passage, feature = np.repeat(np.arange(len(held)), held), feature.astype(np.int64)
                     if basis is None:
                         total[0] += np.bincount(feature, minlength=FEATURES)
-                    elif len(cells):
+                    elif len(feature):
                         value = counts * weights[feature]
                         value = value / np.sqrt(np.bincount(passage, value**2))[passage]
                         for sums, direction in zip(total, np.ascontiguousarray(basis.T)):
@@ -89,7 +120,7 @@ def latent_words(documents: DataFrame, seed: int = 11) -> np.ndarray:
             return pa.table({"stripe": table["stripe"][:1], "task": table["task"][:1], "total": pa.array([total.tobytes()], pa.binary())})
 
         kind = "stripe long, task long, total binary"
-        branches = texts.mapInArrow(run, kind).groupBy("stripe", F.col("task") % BRANCHES).applyInArrow(lambda _, t: add(t), kind)
+        branches = passages.mapInArrow(run, kind).groupBy("stripe", F.col("task") % BRANCHES).applyInArrow(lambda _, t: add(t), kind)
         parts = branches.groupBy("stripe").applyInArrow(lambda _, t: add(t), kind).collect()
         whole = b"".join(bytes(p.total) for p in sorted(parts, key=lambda p: p.stripe))
         return np.frombuffer(whole).reshape(-1, FEATURES).T if parts else np.zeros((FEATURES, 1))
@@ -130,7 +161,6 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     wordless texts match nothing. Repeated rows and ids each give their own rows; an item repeated
     in the benchmark is reported under each id. Other columns are ignored.
     """
-    shared_dir(documents.sparkSession)
     table = latent_words(documents)
     listed = benchmark.where("text is not null").select("item_id", F.col("text").cast("string"))
     blocks = max(1, -(-listed.count() // ITEMS_AT_ONCE))
@@ -168,15 +198,15 @@ def _search(item_ids: pa.Array, item_texts: pa.Array, table: np.ndarray):
                 best: dict[tuple[int, int], tuple[float, float]] = {}
                 for a in range(0, len(passages) if len(vectors) else 0, 4096):
                     cosine = passages[a : a + 4096] @ vectors.T
-                    for p, v in zip(*np.nonzero(cosine >= NEAR)):
-                        doc, item = int(row[a + p]), int(item_of[v])
+                    near = np.nonzero(cosine >= NEAR)
+                    for p, v, doc, item in zip(*near, row[a + near[0]].tolist(), item_of[near[1]].tolist()):
                         known = best.get((doc, item), (0.0, 0.0))
                         if known[1] >= 0.99:
                             continue
                         words_of, start = items[item], first[a + p]
                         stretch = words[max(rows[doc], start - len(words_of)) : min(rows[doc + 1], start + 2 * HALF + len(words_of))]
                         held = set(stretch.tolist())
-                        if sum(w in held for w in listed[item]) < PARAPHRASED * len(words_of):
+                        if sum(map(held.__contains__, listed[item])) < PARAPHRASED * len(words_of):
                             continue  # the common subsequence cannot be longer than this
                         share = common_subsequence(words_of, stretch) / len(words_of)
                         if share >= COPIED or share >= PARAPHRASED and _holds(stretch, answers[item]):
