@@ -23,7 +23,7 @@ from notaflow.llm.words import hashed_words, text_slices
 
 HALF = 16  # words; a passage is two neighbouring halves
 FEATURES = 1 << 13  # hashed words
-HALVES_AT_ONCE = 1024  # summed together: few enough for the processor's cache
+HALVES_AT_ONCE = 512  # summed together: few enough for the processor's cache
 LATENT = 64
 STRIPES = 16  # parts of a matrix that are summed apart from each other
 BRANCHES = 32  # groups of tasks whose matrices are summed first
@@ -41,15 +41,24 @@ def halves(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def half_sums(table: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of the table's rows that each half passage lists in ``rows``, from ``first`` on."""
-    stop = np.append(first[1:], len(rows))
-    table = np.concatenate([table, np.zeros((1, table.shape[1]), table.dtype)])  # the last row fills short halves
-    sums = np.zeros((len(first), table.shape[1]), table.dtype)
-    for a in range(0, len(first), HALVES_AT_ONCE):
-        some = slice(a, a + HALVES_AT_ONCE)
-        for k in range(HALF):
-            at = first[some] + k
-            sums[some] += table.take(np.where(at < stop[some], rows[np.minimum(at, len(rows) - 1)], len(table) - 1), axis=0)
+    """Sums of the table's rows that each half passage lists in ``rows``, from ``first`` on.
+
+    Equal to ``np.add.reduceat`` to the last bit, but whole halves are added up side by side.
+    """
+    length = np.diff(np.append(first, len(rows)))
+    sums = np.empty((len(first), table.shape[1]), table.dtype)
+    whole, others = np.flatnonzero(length == HALF), np.flatnonzero(length != HALF)
+    for a in range(0, len(whole), HALVES_AT_ONCE):
+        some = whole[a : a + HALVES_AT_ONCE]
+        word = [table.take(rows[first[some] + k], axis=0) for k in range(HALF)]
+        total = ((word[1] + word[2]) + (word[3] + word[4])) + ((word[5] + word[6]) + (word[7] + word[8]))
+        for k in range(9, HALF):
+            total += word[k]
+        sums[some] = word[0] + total
+    if len(others):
+        ends = np.cumsum(length[others])
+        at = np.arange(ends[-1]) + np.repeat(first[others] - ends + length[others], length[others])
+        sums[others] = np.add.reduceat(table[rows[at]], ends - length[others], axis=0)
     return sums
 
 
